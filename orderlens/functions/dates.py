@@ -31,7 +31,8 @@ def _make(year: Column, month: Column, day: Column,
     minute = zero if minute is None else minute
     second = zero if second is None else second
     # make_timestamp reads a second of 60 as the next minute; that is no real time.
-    return F.when(second < 60, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    real_time = (hour < 24) & (minute < 60) & (second < 60)
+    return F.when(real_time, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def parse_order_date(c: Column | str) -> Column:

@@ -145,3 +145,102 @@ def clean_counts(raw: ShopTables, clean: ShopTables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables registered under their names.
+# It restates the cleaning rules independently of the DataFrame code above and
+# is used by the tests to check it.
+# ---------------------------------------------------------------------------
+
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip(column: str) -> str:
+    return f"regexp_replace({column}, '^{_WS}+|{_WS}+$', '', 'g')"
+_DT = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+_D = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+_DF = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
+
+
+def _g(layout: str, i: int) -> str:
+    return f"cast(regexp_extract(t, '{layout}', {i}) as int)"
+
+
+def _ts(y: str, m: str, d: str, h: str = "0", mi: str = "0", s: str = "0") -> str:
+    return (f"CASE WHEN {h} < 24 AND {mi} < 60 AND {s} < 60 "
+            f"THEN try(make_timestamp({y}, {m}, {d}, {h}, {mi}, {s})) END")
+
+
+# The order date rule: strip, then the first of three layouts that fits.
+ORDER_DATE_SQL = (
+    f"CASE WHEN regexp_matches(t, '{_DT}') THEN "
+    + _ts(_g(_DT, 1), _g(_DT, 2), _g(_DT, 3), _g(_DT, 4), _g(_DT, 5), _g(_DT, 6))
+    + f" WHEN regexp_matches(t, '{_D}') THEN " + _ts(_g(_D, 1), _g(_D, 2), _g(_D, 3))
+    + f" WHEN regexp_matches(t, '{_DF}') THEN " + _ts(_g(_DF, 3), _g(_DF, 2), _g(_DF, 1))
+    + " END"
+)
+
+_EMAIL_CHAR = r"[\p{L}\p{Nd}_.\-]"
+VALID_EMAIL_SQL = ("coalesce(regexp_full_match(email, '" + _EMAIL_CHAR + "+@" + _EMAIL_CHAR
+                   + r"+\.[\p{L}\p{Nd}_]+\n?'), false)")
+
+TITLE_NAME_SQL = (
+    "CASE WHEN product_name IS NULL THEN NULL ELSE array_to_string(list_transform(regexp_extract_all("
+    + _strip("product_name")
+    + r", '(\pL+|\PL+)'), lambda w: CASE WHEN regexp_matches(w, '^\pL') THEN upper(w[1]) || lower(w[2:]) "
+    "ELSE w END), '') END"
+)
+
+# Common table expressions of the cleaned tables; queries append their own.
+CLEANED_TABLES_SQL = f"""WITH
+n_orders AS (
+  SELECT order_id, customer_id, {ORDER_DATE_SQL} AS order_date, status, region_code
+  FROM (SELECT *, {_strip("order_date")} AS t FROM raw_orders)),
+c_orders AS (
+  SELECT * FROM n_orders WHERE customer_id IS NOT NULL AND customer_id <> '' AND order_date IS NOT NULL),
+c_lines AS (
+  SELECT * FROM raw_order_lines WHERE order_id IN (SELECT order_id FROM c_orders)),
+c_products AS (
+  SELECT product_id, {TITLE_NAME_SQL} AS product_name, category, subcategory, cost_price FROM raw_products),
+c_customers AS (SELECT * FROM raw_customers),
+c_rev AS (
+  SELECT *, cast(cast(quantity AS decimal(10,0)) * unit_price * (100 - discount_percent) * 0.01
+                 AS decimal(38,6)) AS rev
+  FROM c_lines)"""
+
+CLEANED_ORDERS_SQL = CLEANED_TABLES_SQL + "\nSELECT * FROM c_orders"
+CLEANED_PRODUCTS_SQL = CLEANED_TABLES_SQL + "\nSELECT * FROM c_products"
+CLEANED_CUSTOMERS_SQL = CLEANED_TABLES_SQL + "\nSELECT * FROM c_customers"
+CLEANED_ORDER_LINES_SQL = CLEANED_TABLES_SQL + "\nSELECT * FROM c_lines"
+DROP_MISSING_CUSTOMER_KEYS_SQL = "SELECT * FROM raw_orders WHERE customer_id IS NOT NULL AND customer_id <> ''"
+NORMALIZE_ORDER_DATES_SQL = CLEANED_TABLES_SQL + "\nSELECT * FROM n_orders"
+DROP_UNPARSED_DATES_SQL = CLEANED_TABLES_SQL + "\nSELECT * FROM n_orders WHERE order_date IS NOT NULL"
+FLAG_INVALID_EMAILS_SQL = f"SELECT customer_id FROM raw_customers WHERE NOT {VALID_EMAIL_SQL}"
+COUNT_RETURN_LINES_SQL = "SELECT count(*) FILTER (WHERE quantity < 0) AS return_lines FROM raw_order_lines"
+ORPHAN_ORDER_IDS_SQL = CLEANED_TABLES_SQL + """
+SELECT order_id, count(*) AS line_count FROM raw_order_lines
+WHERE order_id NOT IN (SELECT order_id FROM c_orders) GROUP BY order_id"""
+INTEGRITY_REPORT_SQL = CLEANED_TABLES_SQL + f"""
+SELECT * FROM (
+  SELECT 1 AS position, 'raw_orders' AS metric, (SELECT count(*) FROM raw_orders) AS value
+  UNION ALL SELECT 2, 'missing_customer_ids',
+    (SELECT count(*) FROM raw_orders WHERE customer_id IS NULL OR customer_id = '')
+  UNION ALL SELECT 3, 'raw_products', (SELECT count(*) FROM raw_products)
+  UNION ALL SELECT 4, 'raw_customers', (SELECT count(*) FROM raw_customers)
+  UNION ALL SELECT 5, 'malformed_emails', (SELECT count(*) FROM raw_customers WHERE NOT {VALID_EMAIL_SQL})
+  UNION ALL SELECT 6, 'raw_order_lines', (SELECT count(*) FROM raw_order_lines)
+  UNION ALL SELECT 7, 'return_lines', (SELECT count(*) FROM raw_order_lines WHERE quantity < 0)
+  UNION ALL SELECT 8, 'orphan_lines',
+    (SELECT count(*) FROM raw_order_lines WHERE order_id NOT IN (SELECT order_id FROM c_orders)))
+ORDER BY position"""
+FLAGGED_KEYS_SQL = CLEANED_TABLES_SQL + f"""
+SELECT 'malformed_email' AS rule, customer_id AS key FROM raw_customers WHERE NOT {VALID_EMAIL_SQL}
+UNION ALL
+SELECT DISTINCT 'orphan_order', order_id FROM raw_order_lines WHERE order_id NOT IN (SELECT order_id FROM c_orders)"""
+CLEAN_ALL_TABLES_SQL = CLEANED_TABLES_SQL + """
+SELECT 'products' AS table_name, (SELECT count(*) FROM raw_products) AS raw_rows,
+       (SELECT count(*) FROM c_products) AS kept_rows
+UNION ALL SELECT 'customers', (SELECT count(*) FROM raw_customers), (SELECT count(*) FROM c_customers)
+UNION ALL SELECT 'orders', (SELECT count(*) FROM raw_orders), (SELECT count(*) FROM c_orders)
+UNION ALL SELECT 'order_lines', (SELECT count(*) FROM raw_order_lines), (SELECT count(*) FROM c_lines)"""
