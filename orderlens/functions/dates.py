@@ -2,10 +2,10 @@
 
 Three layouts are accepted, tried in order: year-month-day hour:minute:second,
 year-month-day and day-month-year. The year has four digits; other fields may
-lack zero padding. Only real calendar dates and times are accepted. The fields
-are taken apart with a regular expression and assembled with
-``try_make_timestamp_ntz``, so the result does not depend on the session time
-zone and an impossible date gives null instead of an error.
+lack zero padding. Only real calendar dates and times are accepted. The layout
+is checked with a regular expression, the fields are split apart and assembled
+with ``try_make_timestamp_ntz``, so the result does not depend on the session
+time zone and an impossible date gives null instead of an error.
 """
 
 from __future__ import annotations
@@ -15,38 +15,43 @@ from pyspark.sql import functions as F
 
 from .text import strip_white_space
 
-DATE_TIME_LAYOUT = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
-DATE_LAYOUT = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
-DAY_FIRST_LAYOUT = r"^(\d{1,2})-(\d{1,2})-(\d{4})$"
+# Year-month-day, optionally followed by hour:minute:second; fields split on '-', ' ' and ':'.
+YEAR_FIRST_LAYOUT = r"^\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:\d{1,2}:\d{1,2})?$"
+DAY_FIRST_LAYOUT = r"^\d{1,2}-\d{1,2}-\d{4}$"
 
 
-def _field(text: Column, layout: str, group: int) -> Column:
-    return F.regexp_extract(text, layout, group).cast("int")
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body`` as a lambda variable.
 
+    An expression that refers to the same costly sub-expression several times is
+    otherwise copied into every reference (and again into pushed-down filters);
+    binding it keeps the plan linear in size and the work done once.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
 
-def _make(year: Column, month: Column, day: Column,
-          hour: Column | None = None, minute: Column | None = None, second: Column | None = None) -> Column:
-    zero = F.lit(0)
-    hour = zero if hour is None else hour
-    minute = zero if minute is None else minute
-    second = zero if second is None else second
-    # make_timestamp reads a second of 60 as the next minute; that is no real time.
-    real_time = (hour < 24) & (minute < 60) & (second < 60)
-    return F.when(real_time, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+
+def _read_fields(text: Column) -> Column:
+    def with_fields(parts: Column) -> Column:
+        def field(i: int) -> Column:
+            return F.try_element_at(parts, F.lit(i)).cast("int")
+
+        def time_field(i: int) -> Column:
+            return F.coalesce(field(i), F.lit(0))
+
+        zero = F.lit(0)
+        # make_timestamp reads a second of 60 as the next minute; that is no real time.
+        real_time = (time_field(4) < 24) & (time_field(5) < 60) & (time_field(6) < 60)
+        year_first = F.when(real_time, F.try_make_timestamp_ntz(field(1), field(2), field(3), time_field(4),
+                                                                 time_field(5), time_field(6)))
+        day_first = F.try_make_timestamp_ntz(field(3), field(2), field(1), zero, zero, zero)
+        return F.when(text.rlike(YEAR_FIRST_LAYOUT), year_first).when(text.rlike(DAY_FIRST_LAYOUT), day_first)
+
+    return bind(F.split(text, "[- :]"), with_fields)
 
 
 def parse_order_date(c: Column | str) -> Column:
     """Timestamp without zone from the raw order date text, null where nothing fits."""
-    text = strip_white_space(F.col(c) if isinstance(c, str) else c)
-    dt = DATE_TIME_LAYOUT
-    d = DATE_LAYOUT
-    df = DAY_FIRST_LAYOUT
-    return (
-        F.when(text.rlike(dt), _make(_field(text, dt, 1), _field(text, dt, 2), _field(text, dt, 3),
-                                     _field(text, dt, 4), _field(text, dt, 5), _field(text, dt, 6)))
-        .when(text.rlike(d), _make(_field(text, d, 1), _field(text, d, 2), _field(text, d, 3)))
-        .when(text.rlike(df), _make(_field(text, df, 3), _field(text, df, 2), _field(text, df, 1)))
-    )
+    return bind(strip_white_space(F.col(c) if isinstance(c, str) else c), _read_fields)
 
 
 def start_of_day(d: Column) -> Column:

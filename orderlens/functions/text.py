@@ -27,10 +27,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same characters as one string, for trim.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_white_space(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; inner white space stays."""
-    ws = WHITE_SPACE_CLASS
-    return F.regexp_replace(_col(c), f"^{ws}+|{ws}+$", "")
+    """Remove leading and trailing Unicode white space; inner white space stays.
+
+    ``trim`` with an explicit character set does this without a regular expression.
+    """
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def title_case(c: Column | str) -> Column:
