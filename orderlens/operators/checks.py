@@ -69,3 +69,46 @@ def run_checks(orders: DataFrame, lines: DataFrame, as_of: dt.datetime | str | N
                        (F.col("violations") == 0).alias("passed"))
     return (check_orphan_lines(lines, orders).unionByName(both)
             .unionByName(check_future_orders(orders, as_of)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the checks, over the raw tables registered under
+# their names; the checks of a run read the cleaned tables. The moment is the
+# one the check jobs use.
+# ---------------------------------------------------------------------------
+
+CHECK_MOMENT_SQL = "TIMESTAMP '2026-01-01 00:00:00'"
+
+
+def _check_sql(name: str, count: str, source: str) -> str:
+    return f"SELECT '{name}' AS check_name, {count} AS violations, {count} = 0 AS passed FROM {source}"
+
+
+CHECK_ORPHAN_LINES_SQL = _check_sql(
+    "orphan_lines", "count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM raw_orders))", "raw_order_lines")
+CHECK_DISCOUNT_BOUND_SQL = _check_sql(
+    "discount_above_100", "count(*) FILTER (WHERE discount_percent > 100)", "raw_order_lines")
+CHECK_NONZERO_QUANTITY_SQL = _check_sql("zero_quantity", "count(*) FILTER (WHERE quantity = 0)", "raw_order_lines")
+
+
+def _future_sql(source: str) -> str:
+    return _check_sql("future_orders", f"count(*) FILTER (WHERE order_date > {CHECK_MOMENT_SQL})", source)
+
+
+def _run_checks_sql() -> str:
+    from .cleaning import CLEANED_TABLES_SQL
+    return CLEANED_TABLES_SQL + "\n" + "\nUNION ALL\n".join([
+        _check_sql("orphan_lines", "count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM c_orders))",
+                   "c_lines"),
+        _check_sql("discount_above_100", "count(*) FILTER (WHERE discount_percent > 100)", "c_lines"),
+        _check_sql("zero_quantity", "count(*) FILTER (WHERE quantity = 0)", "c_lines"),
+        _future_sql("c_orders")])
+
+
+def _future_orders_sql() -> str:
+    from .cleaning import CLEANED_TABLES_SQL
+    return CLEANED_TABLES_SQL + "\n" + _future_sql("n_orders")
+
+
+CHECK_FUTURE_ORDERS_SQL = _future_orders_sql()
+RUN_CHECKS_SQL = _run_checks_sql()

@@ -116,3 +116,46 @@ def end_to_end_run(spark: SparkSession, raw_dir: str, out_dir: str, as_of: dt.da
     names = spark.createDataFrame([(n,) for n in outputs], "output_name string")
     return (names.join(counts, "output_name", "left")
             .select("output_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the row counts of a load and of a whole run with
+# the parameters the run job uses (monthly report ending 2025-06-30).
+# ---------------------------------------------------------------------------
+
+def _reference_sql() -> tuple[str, str]:
+    from ..operators import catalog as q
+    from ..operators.cleaning import CLEANED_TABLES_SQL, FLAGGED_KEYS_SQL
+    from ..operators.periods import PERIOD_TOP_PRODUCTS_SQL
+
+    def inner(sql: str) -> str:
+        return "(" + sql + ")"
+
+    load = CLEANED_TABLES_SQL + """
+SELECT 'products' AS table_name, count(*) AS row_count FROM c_products
+UNION ALL SELECT 'customers', count(*) FROM c_customers
+UNION ALL SELECT 'orders', count(*) FROM c_orders
+UNION ALL SELECT 'order_items', count(*) FROM c_lines"""
+    parts = [
+        ("cleaned_products", "SELECT count(*) FROM c_products"),
+        ("cleaned_customers", "SELECT count(*) FROM c_customers"),
+        ("cleaned_orders", "SELECT count(*) FROM c_orders"),
+        ("cleaned_order_lines", "SELECT count(*) FROM c_lines"),
+        ("integrity_metrics", "SELECT 8"),
+        ("flagged_keys", "SELECT count(*) FROM " + inner(FLAGGED_KEYS_SQL)),
+        ("checks", "SELECT 4"),
+        ("period_summary", "SELECT 1"),
+        ("period_top_products", "SELECT count(*) FROM " + inner(PERIOD_TOP_PRODUCTS_SQL)),
+        ("preview_category_revenue", "SELECT least(5, count(*)) FROM " + inner(q.CATEGORY_REVENUE_SQL)),
+        ("preview_top_customers", "SELECT least(5, count(*)) FROM " + inner(q.TOP_CUSTOMERS_SQL)),
+        ("preview_return_rate_by_category",
+         "SELECT least(5, count(*)) FROM " + inner(q.RETURN_RATE_BY_CATEGORY_SQL)),
+        ("preview_year_over_year_revenue",
+         "SELECT least(5, count(*)) FROM " + inner(q.YEAR_OVER_YEAR_REVENUE_SQL)),
+    ]
+    run = CLEANED_TABLES_SQL + "\n" + "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS output_name, cast(({sql}) AS bigint) AS row_count" for name, sql in parts)
+    return load, run
+
+
+LOAD_TABLES_SQL, END_TO_END_RUN_SQL = _reference_sql()

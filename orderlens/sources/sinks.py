@@ -86,3 +86,18 @@ def _order_window():
 def write_flagged_keys(flagged: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace ``path`` with the flagged-keys table (rule, key)."""
     flagged.write.mode("overwrite").format(fmt).save(path)
+
+
+def _reference_sql() -> tuple[str, str]:
+    from ..operators.cleaning import CLEANED_TABLES_SQL, INTEGRITY_REPORT_SQL
+    csv = CLEANED_TABLES_SQL + """
+SELECT order_id, customer_id, strftime(order_date, '%Y-%m-%d %H:%M:%S') AS order_date, status, region_code
+FROM c_orders"""
+    report = ("SELECT cast(position AS int) AS line_no, metric || ': ' || cast(value AS varchar) AS text FROM ("
+              + INTEGRITY_REPORT_SQL + ")")
+    return csv, report
+
+
+# Reference SQL (DuckDB): what a written and re-read cleaned-orders text file and
+# integrity report hold.
+WRITE_CLEANED_CSV_SQL, WRITE_INTEGRITY_REPORT_SQL = _reference_sql()

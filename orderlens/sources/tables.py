@@ -101,3 +101,8 @@ def raw_table_counts(raw: ShopTables) -> DataFrame:
     names = raw.products.sparkSession.createDataFrame([(n,) for n in RAW_SCHEMAS], "table_name string")
     return (names.join(counts, "table_name", "left")
             .select("table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
+
+
+# Reference SQL (DuckDB): rows of each raw table registered under its name.
+READ_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in RAW_SCHEMAS)
