@@ -117,8 +117,12 @@ def integrity_report(raw: ShopTables, cleaned_orders: DataFrame | None = None) -
     lines = raw.order_lines.agg(F.count(F.lit(1)).alias("raw_order_lines"),
                                 F.count_if(F.col("quantity") < 0).alias("return_lines"))
     orphans = orphan_lines(raw.order_lines, cleaned_orders).agg(F.count(F.lit(1)).alias("orphan_lines"))
-    # Every input here is a one-row aggregate, so the cross joins stay one row.
-    wide = orders.crossJoin(products).crossJoin(customers).crossJoin(lines).crossJoin(orphans)
+    # Each count is a scalar subquery; counts over the same table share one scan.
+    figures = [(orders, ("raw_orders", "missing_customer_ids")), (products, ("raw_products",)),
+               (customers, ("raw_customers", "malformed_emails")), (lines, ("raw_order_lines", "return_lines")),
+               (orphans, ("orphan_lines",))]
+    wide = raw.orders.sparkSession.range(1).select(
+        *[agg.select(m).scalar().alias(m) for agg, metrics in figures for m in metrics])
     stack = ", ".join(f"{i + 1}, '{m}', cast({m} as bigint)" for i, m in enumerate(INTEGRITY_METRICS))
     return wide.selectExpr(f"stack({len(INTEGRITY_METRICS)}, {stack}) as (position, metric, value)") \
         .select(F.col("position").cast("int"), "metric", "value")
@@ -140,7 +144,7 @@ def clean_counts(raw: ShopTables, clean: ShopTables) -> DataFrame:
     for name in ("products", "customers", "orders", "order_lines"):
         r = getattr(raw, name).agg(F.count(F.lit(1)).alias("raw_rows"))
         k = getattr(clean, name).agg(F.count(F.lit(1)).alias("kept_rows"))
-        parts.append(r.crossJoin(k).select(F.lit(name).alias("table_name"), "raw_rows", "kept_rows"))
+        parts.append(r.select(F.lit(name).alias("table_name"), "raw_rows", k.scalar().alias("kept_rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -99,8 +99,9 @@ def _window_figures(orders: DataFrame, lines: DataFrame, b: PeriodBounds) -> Dat
         .join(tagged.select("order_id", "period"), "order_id") \
         .agg(F.coalesce(F.sum(F.when(cur, F.col("revenue"))), F.lit(0)).alias("_revenue"),
              F.coalesce(F.sum(F.when(~cur, F.col("revenue"))), F.lit(0)).alias("_previous_revenue"))
-    # Both sides are one-row aggregates.
-    return counts.crossJoin(revenue)
+    both = revenue.select(F.struct("_revenue", "_previous_revenue")).scalar()
+    return counts.select("*", both["_revenue"].alias("_revenue"),
+                         both["_previous_revenue"].alias("_previous_revenue"))
 
 
 def _change(current: Column, previous: Column) -> Column:
@@ -114,10 +115,9 @@ def period_metrics(orders: DataFrame, lines: DataFrame, start: dt.date | str, en
     counts = picked.agg(F.countDistinct("order_id").alias("order_count"),
                         F.countDistinct("customer_id").alias("customer_count"))
     revenue = lines.select("order_id", line_revenue().alias("revenue")) \
-        .join(picked.select("order_id"), "order_id").agg(F.sum("revenue").alias("_revenue"))
-    # Both sides are one-row aggregates.
-    return counts.crossJoin(revenue).select(
-        F.col("order_count").cast("bigint"), money(F.coalesce(F.col("_revenue"), F.lit(0))).alias("revenue"),
+        .join(picked.select("order_id"), "order_id").agg(F.sum("revenue")).scalar()
+    return counts.select(
+        F.col("order_count").cast("bigint"), money(F.coalesce(revenue, F.lit(0))).alias("revenue"),
         F.col("customer_count").cast("bigint"))
 
 

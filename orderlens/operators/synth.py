@@ -65,8 +65,8 @@ def pick(values: list, seed: int, purpose: str, *keys: Column) -> Column:
 
 
 def key_number(key: Column) -> Column:
-    """The number formed by the digits of a text key."""
-    return F.regexp_replace(key, r"\D", "").cast(DecimalType(38, 0))
+    """The number formed by the digits of a text key; null when it has none."""
+    return F.regexp_replace(key, r"\D", "").try_cast(DecimalType(38, 0))
 
 
 def _padded(prefix: str, n: Column, width: int) -> Column:
@@ -127,9 +127,8 @@ def synth_orders(customers: DataFrame, n: int = 599, seed: int = 42, first_day:
     spark = customers.sparkSession
     width = _width(n, 4)
     buyers = _numbered(customers.select("customer_id"), "customer_id")
-    count = buyers.agg(F.max("_rows").alias("_rows"))
-    # ``count`` is a one-row aggregate.
-    orders = spark.range(1, n + 1).withColumnRenamed("id", "_n").crossJoin(F.broadcast(count))
+    count = buyers.agg(F.max("_rows")).scalar()
+    orders = spark.range(1, n + 1).withColumnRenamed("id", "_n").withColumn("_rows", count)
     orders = orders.withColumn("_idx", uniform_int(seed, "buyer", F.lit(0), F.col("_rows") - 1, F.col("_n")))
     day = F.date_add(F.lit(first_day), uniform_int(seed, "day", 0, days, F.col("_n")).cast("int"))
     return orders.join(buyers.select("_idx", "customer_id"), "_idx").select(
@@ -146,12 +145,12 @@ def synth_order_lines(orders: DataFrame, products: DataFrame, seed: int = 42, ma
     counter is needed and text order follows order and line.
     """
     catalog = _numbered(products.select("product_id", "cost_price"), "product_id")
-    count = catalog.agg(F.max("_rows").alias("_rows"))
+    count = catalog.agg(F.max("_rows")).scalar()
     oid = F.col("order_id")
     lines = (orders.select("order_id").distinct()
              .withColumn("line_no", F.explode(F.sequence(F.lit(1), uniform_int(seed, "lines", 1, max_lines, oid)
                                                          .cast("int"))))
-             .crossJoin(F.broadcast(count)))
+             .withColumn("_rows", count))
     key = [oid, F.col("line_no")]
     lines = lines.withColumn("_idx", uniform_int(seed, "product", F.lit(0), F.col("_rows") - 1, *key))
     joined = lines.join(catalog.select("_idx", "product_id", "cost_price"), "_idx")
@@ -228,15 +227,16 @@ def inject_orphan_lines(lines: DataFrame, orders: DataFrame, products: DataFrame
     and cannot equal any of them. Products are the ``k`` first by a seeded hash.
     """
     spark = lines.sparkSession
-    tops = lines.agg(F.max("item_id").alias("_item")).crossJoin(orders.agg(F.max("order_id").alias("_order")))
+    top_item = lines.agg(F.max("item_id")).scalar()
+    top_order = orders.agg(F.max("order_id")).scalar()
     chosen = (products.select("product_id", F.xxhash64(F.lit(seed), F.col("product_id")).alias("_h"))
               .orderBy("_h", "product_id").limit(k))
     # ``chosen`` holds at most k rows, so a window over all of it is cheap.
     chosen = chosen.select("product_id", (F.row_number().over(Window.orderBy("_h", "product_id")) - 1)
                            .alias("_slot"))
-    slots = chosen.agg(F.count(F.lit(1)).alias("_slots"))
-    new = spark.range(1, k + 1).withColumnRenamed("id", "_i").crossJoin(F.broadcast(tops)) \
-        .crossJoin(F.broadcast(slots)).withColumn("_slot", F.pmod(F.col("_i") - 1, F.col("_slots")))
+    slots = chosen.agg(F.count(F.lit(1))).scalar()
+    new = spark.range(1, k + 1).withColumnRenamed("id", "_i").select(
+        "_i", top_item.alias("_item"), top_order.alias("_order"), F.pmod(F.col("_i") - 1, slots).alias("_slot"))
     new = new.join(F.broadcast(chosen), "_slot")
     suffix = F.concat(F.lit("-X"), F.format_string("%04d", F.col("_i")))
     return new.select(
