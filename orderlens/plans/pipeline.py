@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +26,18 @@ LOADED_NAMES = {"products": "products", "customers": "customers", "orders": "ord
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    """Whether ``path`` exists on its file system (local, HDFS or object store).
+
+    A reader checks its paths when it is created, before any file is read, so
+    resolving a text reader over the path is enough.
+    """
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
 
 
 def require_paths(spark: SparkSession, paths: dict[str, str]) -> None:
