@@ -6,11 +6,15 @@ lack zero padding. Only real calendar dates and times are accepted. The layout
 is checked with a regular expression, the fields are split apart and assembled
 with ``try_make_timestamp_ntz``, so the result does not depend on the session
 time zone and an impossible date gives null instead of an error.
+
+On a DataFrame, :func:`with_order_dates` computes the stripped text, its fields
+and the timestamp in three stacked projections, so each is computed once per
+row inside one generated-code stage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .text import strip_white_space
@@ -30,28 +34,45 @@ def bind(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _read_fields(text: Column) -> Column:
-    def with_fields(parts: Column) -> Column:
-        def field(i: int) -> Column:
-            return F.try_element_at(parts, F.lit(i)).cast("int")
+def date_fields(text: Column) -> Column:
+    """The fields of stripped date text, split on '-', ' ' and ':'."""
+    return F.split(text, "[- :]")
+
 
-        def time_field(i: int) -> Column:
-            return F.coalesce(field(i), F.lit(0))
+def timestamp_from_fields(text: Column, parts: Column) -> Column:
+    """The timestamp of stripped date text ``text`` whose fields are ``parts``; null where no layout fits."""
+    def field(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i)).cast("int")
 
-        zero = F.lit(0)
-        # make_timestamp reads a second of 60 as the next minute; that is no real time.
-        real_time = (time_field(4) < 24) & (time_field(5) < 60) & (time_field(6) < 60)
-        year_first = F.when(real_time, F.try_make_timestamp_ntz(field(1), field(2), field(3), time_field(4),
-                                                                 time_field(5), time_field(6)))
-        day_first = F.try_make_timestamp_ntz(field(3), field(2), field(1), zero, zero, zero)
-        return F.when(text.rlike(YEAR_FIRST_LAYOUT), year_first).when(text.rlike(DAY_FIRST_LAYOUT), day_first)
+    def time_field(i: int) -> Column:
+        return F.coalesce(field(i), F.lit(0))
 
-    return bind(F.split(text, "[- :]"), with_fields)
+    zero = F.lit(0)
+    # make_timestamp reads a second of 60 as the next minute; that is no real time.
+    real_time = (time_field(4) < 24) & (time_field(5) < 60) & (time_field(6) < 60)
+    year_first = F.when(real_time, F.try_make_timestamp_ntz(field(1), field(2), field(3), time_field(4),
+                                                             time_field(5), time_field(6)))
+    day_first = F.try_make_timestamp_ntz(field(3), field(2), field(1), zero, zero, zero)
+    return F.when(text.rlike(YEAR_FIRST_LAYOUT), year_first).when(text.rlike(DAY_FIRST_LAYOUT), day_first)
 
 
 def parse_order_date(c: Column | str) -> Column:
-    """Timestamp without zone from the raw order date text, null where nothing fits."""
-    return bind(strip_white_space(F.col(c) if isinstance(c, str) else c), _read_fields)
+    """Timestamp without zone from the raw order date text, null where nothing fits.
+
+    A single column expression, for use anywhere a column is expected; on a
+    whole table :func:`with_order_dates` does the same work faster.
+    """
+    text = strip_white_space(F.col(c) if isinstance(c, str) else c)
+    return bind(text, lambda t: bind(date_fields(t), lambda parts: timestamp_from_fields(t, parts)))
+
+
+def with_order_dates(df: DataFrame, col: str = "order_date") -> DataFrame:
+    """``df`` with the text column ``col`` read into a timestamp without zone, columns in place."""
+    cols = df.columns
+    staged = (df.withColumn("_date_text", strip_white_space(col))
+              .withColumn("_date_parts", date_fields(F.col("_date_text")))
+              .withColumn("_date_value", timestamp_from_fields(F.col("_date_text"), F.col("_date_parts"))))
+    return staged.select(*[F.col("_date_value").alias(c) if c == col else F.col(f"`{c}`") for c in cols])
 
 
 def start_of_day(d: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import clean_name, is_valid_email, parse_order_date
+from ..functions import clean_name, is_valid_email, with_order_dates
 from ..sources.tables import ShopTables
 
 # The eight metrics of the integrity report, in their fixed order.
@@ -40,12 +40,18 @@ def drop_missing_customer_keys(orders: DataFrame, col: str = "customer_id") -> D
 
 def normalize_order_dates(orders: DataFrame, col: str = "order_date") -> DataFrame:
     """The order date text read into a timestamp without zone; null where no layout fits."""
-    return orders.withColumn(col, parse_order_date(col))
+    return with_order_dates(orders, col)
 
 
 def drop_unparsed_dates(orders: DataFrame, col: str = "order_date") -> DataFrame:
-    """Rows whose date was read; the dropped rows are not counted anywhere."""
-    return orders.filter(F.col(col).isNotNull())
+    """Rows whose date was read; the dropped rows are not counted anywhere.
+
+    The date is exploded from a one-element array that is null for unread rows,
+    which drops them like a filter would. A filter would be pushed below the
+    date parse and repeat the whole parse for every row.
+    """
+    value = F.col(col)
+    return orders.withColumn(col, F.explode(F.when(value.isNotNull(), F.array(value))))
 
 
 def clean_orders(raw_orders: DataFrame) -> DataFrame:
