@@ -51,13 +51,15 @@ def run_query(tables: ShopTables, name: str, limit: int | None = None) -> DataFr
 def catalog_preview(tables: ShopTables, names: tuple[str, ...] = PREVIEW_QUERIES, rows: int = 5) -> DataFrame:
     """The first ``rows`` rows of each named query as (query_name, row), the row as JSON text.
 
-    Queries have different columns, so each row is carried as JSON; the preview of
-    each query is a top-k of that query and never more than ``rows`` rows.
+    Queries have different columns, so each row is carried as JSON, null fields
+    included; the preview of each query is a top-k of that query and never more
+    than ``rows`` rows.
     """
     out = None
     for name in names:
         part = run_query(tables, name, rows)
         part = part.select(F.lit(name).alias("query_name"),
-                           F.to_json(F.struct(*[F.col(c) for c in part.columns])).alias("row"))
+                           F.to_json(F.struct(*[F.col(c) for c in part.columns]),
+                                     {"ignoreNullFields": "false"}).alias("row"))
         out = part if out is None else out.unionByName(part)
     return out
