@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from .cleaning import normalize_order_dates
+from .cleaning import normalize_order_dates, order_keys
 
 
 def _result(counted: DataFrame, name: str) -> DataFrame:
@@ -32,7 +32,7 @@ def _as_of(as_of: dt.datetime | str | None) -> Column:
 
 def check_orphan_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Line rows whose order_id equals, as exact text, no order_id of ``orders``."""
-    missing = lines.join(orders.select("order_id"), "order_id", "left_anti")
+    missing = lines.join(order_keys(orders), "order_id", "left_anti")
     return _result(missing.agg(F.count(F.lit(1)).alias("violations")), "orphan_lines")
 
 

@@ -75,19 +75,29 @@ def flag_invalid_emails(customers: DataFrame) -> DataFrame:
     return customers.filter(~is_valid_email("email")).select("customer_id")
 
 
+def order_keys(orders: DataFrame) -> DataFrame:
+    """The distinct order ids of ``orders``.
+
+    Copies of an order collapse before the shuffle (partial aggregation), so an
+    order repeated many times cannot pile up in one join task, and the join
+    that follows reuses this shuffle's partitioning.
+    """
+    return orders.select("order_id").distinct()
+
+
 def clean_order_lines(raw_lines: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
     """Lines whose order_id is the order_id of at least one cleaned order row.
 
     A semi join keeps each line once however many order rows match, and keeps
     repeated line rows. Negative, zero and null quantities are kept.
     """
-    return raw_lines.join(cleaned_orders.select("order_id"), "order_id", "left_semi") \
+    return raw_lines.join(order_keys(cleaned_orders), "order_id", "left_semi") \
         .select(*raw_lines.columns)
 
 
 def orphan_lines(raw_lines: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
     """Lines whose order_id matches no cleaned order, including lines of dropped orders."""
-    return raw_lines.join(cleaned_orders.select("order_id"), "order_id", "left_anti")
+    return raw_lines.join(order_keys(cleaned_orders), "order_id", "left_anti")
 
 
 def orphan_order_ids(raw_lines: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
