@@ -1,7 +1,9 @@
 """Readers for the four shop tables.
 
-Columns are bound by name and cast to the declared types, so a file whose
-columns come in another order, or carry extra columns, still reads correctly.
+Columns are bound by name, so a file whose columns come in another order, or
+carry extra columns, still reads correctly. Columnar files are read with the
+declared schema, which spares the footer-reading job of schema inference;
+files whose stored types differ can be read with ``cast_types`` instead.
 """
 
 from __future__ import annotations
@@ -35,11 +37,18 @@ def bind_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read one table in a columnar or text format with a declared schema, binding columns by name."""
+def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+               cast_types: bool = False) -> DataFrame:
+    """Read one table in a columnar or text format with a declared schema, binding columns by name.
+
+    ``cast_types`` reads the file's own schema and casts each column to the
+    declared type, for files that store a column with another type.
+    """
     if fmt == "csv":
         return read_csv_table(spark, path, schema)
-    return bind_schema(spark.read.format(fmt).load(path), schema)
+    if cast_types:
+        return bind_schema(spark.read.format(fmt).load(path), schema)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType, null_value: str = "\\N",
