@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
 from ..sources.tables import ShopTables
+from .joins import join_dimension
 from .ranking import sorted_positions
 
 # Departments and their subcategories used for synthetic products.
@@ -131,7 +132,7 @@ def synth_orders(customers: DataFrame, n: int = 599, seed: int = 42, first_day:
     orders = spark.range(1, n + 1).withColumnRenamed("id", "_n").withColumn("_rows", count)
     orders = orders.withColumn("_idx", uniform_int(seed, "buyer", F.lit(0), F.col("_rows") - 1, F.col("_n")))
     day = F.date_add(F.lit(first_day), uniform_int(seed, "day", 0, days, F.col("_n")).cast("int"))
-    return orders.join(buyers.select("_idx", "customer_id"), "_idx").select(
+    return join_dimension(orders, buyers.select("_idx", "customer_id"), "_idx").select(
         _padded("O", F.col("_n"), width).alias("order_id"), "customer_id",
         F.date_format(day, "yyyy-MM-dd HH:mm:ss").alias("order_date"),
         pick(ORDER_STATUSES, seed, "status", F.col("_n")).alias("status"),
@@ -153,7 +154,7 @@ def synth_order_lines(orders: DataFrame, products: DataFrame, seed: int = 42, ma
              .withColumn("_rows", count))
     key = [oid, F.col("line_no")]
     lines = lines.withColumn("_idx", uniform_int(seed, "product", F.lit(0), F.col("_rows") - 1, *key))
-    joined = lines.join(catalog.select("_idx", "product_id", "cost_price"), "_idx")
+    joined = join_dimension(lines, catalog.select("_idx", "product_id", "cost_price"), "_idx")
     markup = F.lit(1.2) + uniform(seed, "markup", *key) * 0.3
     return joined.select(
         F.concat(F.lit("I"), F.regexp_replace(oid, r"\D", ""), F.format_string("%02d", F.col("line_no")))
