@@ -284,6 +284,14 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.end_to_end_run(spark, data_dir, scratch_path(spark, "run"), CHECK_MOMENT, REPORT_KIND, REPORT_END)
 
 
+def generate_and_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tables as large as the given ones, generated with all defects, then one batch run over them."""
+    raw = _raw(spark, data_dir)
+    return pipeline.generate_and_run(spark, scratch_path(spark, "generate-run"), max(1, _count(raw.products)),
+                                     max(1, _count(raw.customers)), max(1, _count(raw.orders)), CHECK_MOMENT,
+                                     kind=REPORT_KIND, end_date=REPORT_END)
+
+
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order files of the folder through cleaning into a new table and return it."""
     out = scratch_path(spark, "stream")

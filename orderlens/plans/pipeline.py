@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import checks, cleaning, periods
+from ..operators import checks, cleaning, periods, synth
 from ..sources.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from ..sources.sinks import write_clean_tables, write_flagged_keys, write_integrity_report
 from ..sources.tables import ShopTables, count_rows, raw_table_path, read_clean_tables, read_raw_tables
@@ -127,6 +127,31 @@ def end_to_end_run(spark: SparkSession, raw_dir: str, out_dir: str, as_of: dt.da
             .select("output_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
 
 
+def write_raw_tables(raw: ShopTables, raw_dir: str) -> None:
+    """Write four raw tables as ``raw_dir/<name>.parquet``, replacing earlier copies."""
+    for name, df in zip(RAW_SCHEMAS, (raw.products, raw.customers, raw.orders, raw.order_lines)):
+        df.select([f.name for f in RAW_SCHEMAS[name].fields]).write.mode("overwrite") \
+            .parquet(raw_table_path(raw_dir, name))
+
+
+def generate_and_run(spark: SparkSession, out_dir: str, n_products: int, n_customers: int, n_orders: int,
+                     as_of: dt.datetime | str, seed: int = 42, kind: str = "monthly",
+                     end_date: dt.date | str = "2025-06-30") -> DataFrame:
+    """Make raw tables of the given sizes with all six defects, then run the whole batch over them.
+
+    The raw tables go to ``out_dir/raw`` and the run's outputs to ``out_dir/run``.
+    Returns (output_name, row_count) for the raw tables and for every output of
+    the run.
+    """
+    raw_dir = os.path.join(out_dir, "raw")
+    write_raw_tables(synth.generate_raw_tables(spark, n_products, n_customers, n_orders, seed), raw_dir)
+    written = read_raw_tables(spark, raw_dir)
+    raw_counts = count_rows(dict(zip(RAW_SCHEMAS, (written.products, written.customers, written.orders,
+                                                     written.order_lines))), "output_name", "row_count")
+    run = end_to_end_run(spark, raw_dir, os.path.join(out_dir, "run"), as_of, kind, end_date)
+    return raw_counts.select("output_name", F.col("row_count").cast("bigint")).unionByName(run)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the row counts of a load and of a whole run with
 # the parameters the run job uses (monthly report ending 2025-06-30).

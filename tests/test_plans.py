@@ -126,3 +126,17 @@ def test_clean_all_tables_counts(spark, scratch):
     assert [r.value.split(":")[0] for r in report] == list(cleaning.INTEGRITY_METRICS)
     with pytest.raises(FileNotFoundError):
         pipeline.clean_all_tables(spark, os.path.join(scratch, "nothing"), os.path.join(scratch, "out2"))
+
+
+def test_generate_and_run_reports_every_output(spark, scratch):
+    from orderlens.sources.tables import read_raw_tables
+    got = pipeline.generate_and_run(spark, scratch, 30, 40, 300, "2026-01-01 00:00:00")
+    out = {r.output_name: r.row_count for r in got.collect()}
+    assert out["raw_products"] == 30 and out["raw_customers"] == 40 and out["raw_orders"] == 300
+    raw = read_raw_tables(spark, os.path.join(scratch, "raw"))
+    blank = raw.orders.filter(F.col("customer_id") == "").count()
+    assert out["cleaned_orders"] == 300 - blank
+    assert out["cleaned_order_lines"] == cleaning.clean_tables(raw).order_lines.count()
+    assert out["raw_order_lines"] == raw.order_lines.count()
+    assert out["integrity_metrics"] == 8 and out["checks"] == 4 and out["period_summary"] == 1
+    assert all(out[f"preview_{n}"] <= 5 for n in cat.PREVIEW_QUERIES)
