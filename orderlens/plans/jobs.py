@@ -19,7 +19,7 @@ from ..operators import catalog as q
 from ..operators import checks, cleaning, periods, synth
 from ..session import scratch_path
 from ..sources.sinks import (integrity_report_lines, read_integrity_report, write_and_read_back_csv,
-                             write_clean_tables, write_integrity_report)
+                             write_clean_tables, write_flagged_keys, write_integrity_report)
 from ..sources.tables import ShopTables, count_rows, raw_table_counts, read_raw_tables
 from ..streaming import stream_clean_orders as _stream_clean_orders
 from . import catalog as cat
@@ -123,6 +123,13 @@ def write_integrity_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_integrity_report(spark, path)
 
 
+def write_flagged_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report's key lists as one (rule, key) table and return what was read back."""
+    path = scratch_path(spark, "flagged-keys")
+    write_flagged_keys(cleaning.flagged_keys(_raw(spark, data_dir)), path)
+    return spark.read.schema("rule string, key string").parquet(path)
+
+
 def integrity_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's text lines without writing them."""
     return integrity_report_lines(cleaning.integrity_report(_raw(spark, data_dir)))
