@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType
 
-from ..functions import exact_ratio, line_revenue, money
+from ..functions import exact_ratio, money
+from .catalog import order_copies, order_revenue, revenue_of_copies
 from .cleaning import CLEANED_TABLES_SQL
 
 # Window length in days for each report kind.
@@ -95,8 +96,8 @@ def _window_figures(orders: DataFrame, lines: DataFrame, b: PeriodBounds) -> Dat
         F.countDistinct(F.when(cur, F.col("order_id"))).alias("order_count"),
         F.countDistinct(F.when(~cur, F.col("order_id"))).alias("previous_order_count"),
         F.countDistinct(F.when(cur, F.col("customer_id"))).alias("customer_count"))
-    revenue = lines.select("order_id", line_revenue().alias("revenue")) \
-        .join(tagged.select("order_id", "period"), "order_id") \
+    revenue = order_copies(tagged, "period").join(order_revenue(lines), "order_id").select(
+        "period", revenue_of_copies().alias("revenue")) \
         .agg(F.coalesce(F.sum(F.when(cur, F.col("revenue"))), F.lit(0)).alias("_revenue"),
              F.coalesce(F.sum(F.when(~cur, F.col("revenue"))), F.lit(0)).alias("_previous_revenue"))
     both = revenue.select(F.struct("_revenue", "_previous_revenue")).scalar()
@@ -114,8 +115,8 @@ def period_metrics(orders: DataFrame, lines: DataFrame, start: dt.date | str, en
     picked = orders.filter(in_dates(start, end))
     counts = picked.agg(F.countDistinct("order_id").alias("order_count"),
                         F.countDistinct("customer_id").alias("customer_count"))
-    revenue = lines.select("order_id", line_revenue().alias("revenue")) \
-        .join(picked.select("order_id"), "order_id").agg(F.sum("revenue")).scalar()
+    revenue = order_copies(picked).join(order_revenue(lines), "order_id") \
+        .agg(F.sum(revenue_of_copies())).scalar()
     return counts.select(
         F.col("order_count").cast("bigint"), money(F.coalesce(revenue, F.lit(0))).alias("revenue"),
         F.col("customer_count").cast("bigint"))
