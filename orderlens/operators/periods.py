@@ -134,11 +134,12 @@ def period_top_products(products: DataFrame, orders: DataFrame, lines: DataFrame
     """The ``n`` product names with the most net units in the range, ties by name; rank 1 to ``n``.
 
     Units are summed per product before the product names are joined, so the best
-    seller is combined map-side instead of landing in one join task.
+    seller is combined map-side instead of landing in one join task. Each order row
+    counts its lines once: copies of an order are joined once and weighted.
     """
-    picked = orders.filter(in_dates(start, end)).select("order_id")
+    picked = order_copies(orders.filter(in_dates(start, end)))
     units = lines.select("order_id", "product_id", "quantity").join(picked, "order_id") \
-        .groupBy("product_id").agg(F.sum("quantity").alias("_units"))
+        .groupBy("product_id").agg(F.sum(F.col("quantity") * F.col("_copies")).alias("_units"))
     per_name = units.join(products.select("product_id", "product_name"), "product_id") \
         .groupBy("product_name").agg(F.sum("_units").alias("volume"))
     order = [F.col("volume").desc_nulls_last(), F.col("product_name").asc_nulls_first()]
