@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, mixing, personal_data, quality, simhash
+from . import chunk_fingerprints, decontamination, mixing, page_text, personal_data, quality, repeated_windows, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,18 @@ def documents_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontamination.contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def documents_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once in the corpus."""
+    return repeated_windows.repeat_report(_table(spark, data_dir, "documents"))
+
+
+def pages_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(_table(spark, data_dir, "pages"))
+
+
+def documents_chunk_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document its fingerprint finds in an edited copy and in the next document."""
+    return chunk_fingerprints.fingerprint_edits(_table(spark, data_dir, "documents"))
