@@ -200,7 +200,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).alias("id"), F.hash(text).alias("twin"), text.cast("binary").alias("text"))
     runs = _runs(texts, length, anchor)
-    shared = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that the join below reads two plain shuffles, whose large partitions Spark can split.
+    shared = cut_lineage(runs.groupBy("anchor").count().where("count > 1").select("anchor"))
     path = scratch_path(spark, "runs")
     runs.join(shared, "anchor", "left_semi").write.parquet(path)
     runs = spark.read.parquet(path)
