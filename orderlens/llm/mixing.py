@@ -77,7 +77,7 @@ def apportion(parties: DataFrame, votes: str, seats: Column, within: list[str],
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_repeats: int = 2, block_words: int = 64,
-        shard_words: int = 4_000_000, seed: int = 0) -> DataFrame:
+        shard_words: int = 500_000, seed: int = 0) -> DataFrame:
     """One row per document with the words that the mix takes from it.
 
     Columns: the id, ``text_key`` (a hash of the text), ``source``, ``size`` (words),

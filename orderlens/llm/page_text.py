@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -108,12 +109,14 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """One row per page: the id, the URL, ``text`` and ``n_chars``, its length in code points."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for i, url, host, side, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for i, url, place, side, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 lines = page_lines(html or "")
-                yield i, url, host, side, lines, [line for inside, line in lines if not inside]
+                yield i, url, place, side, lines, [line for inside, line in lines if not inside]
 
     def main_text(page: tuple, before: tuple | None, after: tuple | None) -> str:
-        partner = next((p for p in (after, before) if p and page[2] and p[2] == page[2]), None)
+        host = page[2].partition("\t")[0] + "\t"
+        same_host = [p for p in (after, before) if p and len(host) > 1 and p[2].startswith(host)]
+        partner = max(same_host, key=lambda p: len(commonprefix([p[2], page[2]])), default=None)
         shared = shared_lines(page[5], partner[5]) if partner and page[5] else set()
         kept, k = [], -1
         for inside, line in page[4]:
@@ -145,9 +148,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     host = F.lower(F.regexp_extract(url, parts, 1))
     # The id makes the key unique, so that no range is larger for a URL that stands on many rows.
     key = F.concat_ws("\t", host, F.regexp_extract(url, parts, 2), F.coalesce(F.col(id_col).cast("string"), F.lit("")))
-    wanted = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), host.alias("host"),
-                          F.col(html_col).alias("html"), key.alias("place"))
-    return deal_in_order(wanted, F.col("place")).select("id", "url", "host", "_side", "html") \
+    wanted = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), key.alias("place"),
+                          F.col(html_col).alias("html"))
+    return deal_in_order(wanted, F.col("place")).select("id", "url", "place", "_side", "html") \
         .mapInArrow(run, f"`{id_col}` long, `{url_col}` string, text string, n_chars long")
 
 
