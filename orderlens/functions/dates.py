@@ -47,12 +47,13 @@ def timestamp_from_fields(text: Column, parts: Column) -> Column:
     def time_field(i: int) -> Column:
         return F.coalesce(field(i), F.lit(0))
 
+    # Years start at 1; Python has no year 0.
     zero = F.lit(0)
     # make_timestamp reads a second of 60 as the next minute; that is no real time.
-    real_time = (time_field(4) < 24) & (time_field(5) < 60) & (time_field(6) < 60)
+    real_time = (time_field(4) < 24) & (time_field(5) < 60) & (time_field(6) < 60) & (field(1) > 0)
     year_first = F.when(real_time, F.try_make_timestamp_ntz(field(1), field(2), field(3), time_field(4),
                                                              time_field(5), time_field(6)))
-    day_first = F.try_make_timestamp_ntz(field(3), field(2), field(1), zero, zero, zero)
+    day_first = F.when(field(3) > 0, F.try_make_timestamp_ntz(field(3), field(2), field(1), zero, zero, zero))
     return F.when(text.rlike(YEAR_FIRST_LAYOUT), year_first).when(text.rlike(DAY_FIRST_LAYOUT), day_first)
 
 

@@ -40,6 +40,11 @@ def strip_white_space(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
+def _upper_letter(letter: Column) -> Column:
+    """A letter in upper case; one that would become two letters, such as 'ß', in title case."""
+    return F.when(F.length(F.upper(letter)) == 1, F.upper(letter)).otherwise(F.initcap(letter))
+
+
 def title_case(c: Column | str) -> Column:
     """In every maximal run of letters, upper-case the first and lower-case the rest.
 
@@ -50,7 +55,8 @@ def title_case(c: Column | str) -> Column:
     cased = F.transform(
         pieces,
         lambda p: F.when(p.rlike(r"^\p{L}"),
-                         F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))))
+                         F.concat(_upper_letter(F.substring(p, 1, 1)),
+                                  F.lower(F.replace(F.substring(p, 2, 1 << 30), F.lit("İ"), F.lit("i")))))
         .otherwise(p))
     return F.when(_col(c).isNotNull(), F.array_join(cased, ""))
 

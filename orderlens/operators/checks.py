@@ -27,7 +27,8 @@ def _as_of(as_of: dt.datetime | str | None) -> Column:
         return F.localtimestamp().cast(TimestampNTZType())
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of).cast(TimestampNTZType())
+    # From text: a Python datetime would pass through the session time zone.
+    return F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")).cast(TimestampNTZType())
 
 
 def check_orphan_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:

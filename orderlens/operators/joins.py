@@ -4,7 +4,7 @@ A broadcast join copies the dimension to every executor and leaves the large
 side where it is: no shuffle of the large side, and a key that holds a large
 share of its rows costs no task more than its own input split. Broadcasting is
 safe only for a dimension of known size, so the dimension's rows are counted
-first, with a limit, and a larger dimension is joined by a shuffle join, whose
+first, and a larger dimension is joined by a shuffle join, whose
 skewed partitions adaptive execution splits.
 """
 
@@ -18,12 +18,9 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``dim`` has at most ``max_rows`` rows (default :data:`BROADCAST_MAX_ROWS`).
-
-    Counting stops after ``max_rows + 1`` rows.
-    """
+    """Whether ``dim`` has at most ``max_rows`` rows (default :data:`BROADCAST_MAX_ROWS`)."""
     bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return dim.limit(bound + 1).count() <= bound
+    return dim.count() <= bound
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | list[str], how: str = "inner",

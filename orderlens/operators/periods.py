@@ -58,7 +58,8 @@ def period_bounds(kind: str, end_date: dt.date | str) -> PeriodBounds:
 
 
 def _midnight(d: dt.date) -> Column:
-    return F.lit(dt.datetime(d.year, d.month, d.day)).cast(TimestampNTZType())
+    # From text: a Python datetime would pass through the session time zone.
+    return F.lit(f"{d.isoformat()} 00:00:00").cast(TimestampNTZType())
 
 
 def _date_lit(d: dt.date) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ..operators import checks, cleaning, periods, synth
 from ..session import scratch_path
 from ..sources.sinks import (integrity_report_lines, read_integrity_report, write_and_read_back_csv,
                              write_clean_tables, write_flagged_keys, write_integrity_report)
-from ..sources.tables import ShopTables, count_rows, raw_table_counts, read_raw_tables
+from ..sources.tables import ShopTables, raw_table_counts, read_raw_tables
 from ..streaming import stream_clean_orders as _stream_clean_orders
 from . import catalog as cat
 from . import pipeline
@@ -38,6 +39,15 @@ def _clean(spark: SparkSession, data_dir: str) -> ShopTables:
     return cleaning.clean_tables(_raw(spark, data_dir))
 
 
+def _sold(spark: SparkSession, data_dir: str) -> ShopTables:
+    """Cleaned tables with all raw order lines, for queries that join lines to cleaned orders anyway.
+
+    The join drops the orphan lines, so dropping them first would only read the orders once more.
+    """
+    raw = _raw(spark, data_dir)
+    return replace(cleaning.clean_tables(raw), order_lines=raw.order_lines)
+
+
 def _report_window() -> periods.PeriodBounds:
     return periods.period_bounds(REPORT_KIND, REPORT_END)
 
@@ -49,20 +59,36 @@ def read_raw_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_table_counts(_raw(spark, data_dir))
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cleaned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(spark, data_dir).orders
+    """The cleaned orders, written as a table beside the number of rows dropped for a missing customer key."""
+    raw, out = _raw(spark, data_dir), scratch_path(spark, "orders")
+    dropped = raw.orders.agg(F.count_if(F.coalesce("customer_id", F.lit("")) == "").alias("missing_customer_ids"))
+    dropped.write.parquet(os.path.join(out, "dropped_rows"))
+    return _stored(cleaning.clean_orders(raw.orders), os.path.join(out, "orders"))
 
 
 def cleaned_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(spark, data_dir).products
+    """The cleaned products, written as a table."""
+    return _stored(_clean(spark, data_dir).products, scratch_path(spark, "products"))
 
 
 def cleaned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(spark, data_dir).customers
+    """The cleaned customers, written as a table."""
+    return _stored(_clean(spark, data_dir).customers, scratch_path(spark, "customers"))
 
 
 def cleaned_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(spark, data_dir).order_lines
+    """The cleaned order lines, written as a table beside the number of orphan lines dropped."""
+    raw, out = _raw(spark, data_dir), scratch_path(spark, "order-lines")
+    orders = cleaning.clean_orders(raw.orders)
+    cleaning.orphan_order_ids(raw.order_lines, orders).write.parquet(os.path.join(out, "orphan_order_ids"))
+    return _stored(cleaning.clean_order_lines(raw.order_lines, orders), os.path.join(out, "order_lines"))
 
 
 def drop_missing_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +121,11 @@ def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.integrity_report(_raw(spark, data_dir))
+    """The eight integrity counts, written as text lines too."""
+    out = scratch_path(spark, "integrity")
+    report = _stored(cleaning.integrity_report(_raw(spark, data_dir)), os.path.join(out, "counts"))
+    write_integrity_report(report, os.path.join(out, "integrity_report"))
+    return report
 
 
 def flagged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +148,11 @@ def write_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_integrity_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = scratch_path(spark, "integrity-report")
-    write_integrity_report(cleaning.integrity_report(_raw(spark, data_dir)), path)
+    """Write the report's lines and, as a table of their own, the flagged keys; return the lines read back."""
+    raw, out = _raw(spark, data_dir), scratch_path(spark, "integrity-report")
+    path = os.path.join(out, "integrity_report")
+    write_integrity_report(cleaning.integrity_report(raw), path)
+    write_flagged_keys(cleaning.flagged_keys(raw), os.path.join(out, "flagged_keys"))
     return read_integrity_report(spark, path)
 
 
@@ -167,7 +200,7 @@ def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _clean(spark, data_dir)
+    t = _sold(spark, data_dir)
     return q.top_customers(t.customers, t.orders, t.order_lines)
 
 
@@ -191,7 +224,7 @@ def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regional_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _clean(spark, data_dir)
+    t = _sold(spark, data_dir)
     return q.regional_running_revenue(t.orders, t.order_lines)
 
 
@@ -205,27 +238,27 @@ def order_gap_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_spend_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _clean(spark, data_dir)
+    t = _sold(spark, data_dir)
     return q.monthly_spend_tiers(t.orders, t.order_lines)
 
 
 def customer_value_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _clean(spark, data_dir)
+    t = _sold(spark, data_dir)
     return q.customer_value_quartiles(t.orders, t.order_lines)
 
 
 def year_over_year_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _clean(spark, data_dir)
+    t = _sold(spark, data_dir)
     return q.year_over_year_revenue(t.orders, t.order_lines)
 
 
 def first_last_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _clean(spark, data_dir)
+    t = _sold(spark, data_dir)
     return q.first_last_category(t.products, t.orders, t.order_lines)
 
 
 def cumulative_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _clean(spark, data_dir)
+    t = _sold(spark, data_dir)
     return q.cumulative_revenue_share(t.orders, t.order_lines)
 
 
@@ -254,23 +287,26 @@ def tag_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, b = _clean(spark, data_dir), _report_window()
+    t, b = _sold(spark, data_dir), _report_window()
     return periods.period_metrics(t.orders, t.order_lines, b.current_start, b.current_end)
 
 
 def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _clean(spark, data_dir)
+    t = _sold(spark, data_dir)
     return periods.period_change(t.orders, t.order_lines, REPORT_KIND, REPORT_END)
 
 
 def period_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, b = _clean(spark, data_dir), _report_window()
+    t, b = _sold(spark, data_dir), _report_window()
     return periods.period_top_products(t.products, t.orders, t.order_lines, b.current_start, b.current_end)
 
 
 def _summary(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    t = _clean(spark, data_dir)
-    return periods.period_summary(t.products, t.orders, t.order_lines, kind, REPORT_END)[0]
+    """The summary of a report; its top products are written as a table of their own."""
+    t, out = _sold(spark, data_dir), scratch_path(spark, f"{kind}-report")
+    summary, top = periods.period_summary(t.products, t.orders, t.order_lines, kind, REPORT_END)
+    top.write.parquet(os.path.join(out, "top_products"))
+    return _stored(summary, os.path.join(out, "summary"))
 
 
 def period_summary_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,10 +336,10 @@ def generate_and_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the order files of the folder through cleaning into a new table and return it."""
+    """Stream the order table of the folder, one file or many, through cleaning into a new table and return it."""
     out = scratch_path(spark, "stream")
-    return _stream_clean_orders(spark, data_dir, os.path.join(out, "orders"), os.path.join(out, "checkpoint"),
-                                file_pattern="raw_orders*.parquet")
+    return _stream_clean_orders(spark, os.path.join(data_dir, "raw_orders*.parquet"), os.path.join(out, "orders"),
+                                os.path.join(out, "checkpoint"))
 
 
 # --- synthesis and defects -------------------------------------------------------------------------
@@ -312,6 +348,13 @@ def _count(df: DataFrame) -> int:
     return int(df.agg(F.count(F.lit(1))).first()[0])
 
 
+def _written_counts(spark: SparkSession, tables: ShopTables) -> DataFrame:
+    """Write four raw tables and count the rows in what was written."""
+    out = scratch_path(spark, "raw")
+    pipeline.write_raw_tables(tables, out)
+    return raw_table_counts(read_raw_tables(spark, out))
+
+
 def synth_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many synthetic products as the raw product table has rows."""
     return synth.synth_products(spark, max(1, _count(_raw(spark, data_dir).products)))
@@ -339,15 +382,15 @@ def generate_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     gen = synth.generate_raw_tables(spark, max(1, _count(raw.products)), max(1, _count(raw.customers)),
                                     max(1, _count(raw.orders)))
-    return count_rows({f"raw_{k}": v for k, v in gen.as_dict().items()})
+    return _written_counts(spark, gen)
 
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six defects applied to the cleaned tables; returns rows per table."""
     t = _clean(spark, data_dir)
-    clean_text_dates = t.orders.withColumn("order_date", F.date_format("order_date", "yyyy-MM-dd HH:mm:ss"))
+    clean_text_dates = t.orders.withColumn("order_date", F.col("order_date").cast("string"))
     dirty = synth.inject_defects(ShopTables(t.products, t.customers, clean_text_dates, t.order_lines))
-    return count_rows({f"raw_{k}": v for k, v in dirty.as_dict().items()})
+    return _written_counts(spark, dirty)
 
 
 def inject_messy_names(spark: SparkSession, data_dir: str) -> DataFrame:

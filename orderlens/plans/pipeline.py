@@ -48,16 +48,18 @@ def require_paths(spark: SparkSession, paths: dict[str, str]) -> None:
 
 
 def load_tables(spark: SparkSession, clean_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Make the cleaned tables queryable as products, customers, orders and order_items.
+    """Store the cleaned tables in the catalog as products, customers, orders and order_items.
 
-    All four inputs are checked first; if one is missing nothing is replaced.
+    The catalog tables stand on the files in ``clean_dir`` and replace earlier ones. All four inputs are checked first; if one is missing nothing is replaced.
     Returns (table_name, row_count) of the tables as loaded.
     """
     paths = {name: os.path.join(clean_dir, name) for name in CLEAN_SCHEMAS}
     require_paths(spark, paths)
     tables = read_clean_tables(spark, clean_dir, fmt)
     for name, df in tables.as_dict().items():
-        df.createOrReplaceTempView(LOADED_NAMES[name])
+        spark.catalog.dropTempView(LOADED_NAMES[name])
+        spark.sql(f"DROP TABLE IF EXISTS {LOADED_NAMES[name]}")
+        spark.catalog.createTable(LOADED_NAMES[name], path=paths[name], source=fmt, schema=df.schema)
     return count_rows({LOADED_NAMES[n]: spark.table(LOADED_NAMES[n]) for n in CLEAN_SCHEMAS})
 
 

@@ -7,14 +7,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StringType, StructField, TimestampNTZType
 
 from .schemas import CLEAN_SCHEMAS
-from .tables import ShopTables, read_text_table
-
-TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+from .tables import ShopTables, protect_null_text, read_text_table
 
 
 def write_csv_table(df: DataFrame, path: str, null_value: str = "\\N") -> None:
@@ -22,19 +20,23 @@ def write_csv_table(df: DataFrame, path: str, null_value: str = "\\N") -> None:
 
     No white space is trimmed, timestamps are written as 'yyyy-MM-dd HH:mm:ss',
     and null is written as ``null_value`` so that an empty string stays distinct.
+    Text that equals ``null_value`` gets another first character, which the reader removes.
     """
-    out = df.select([F.date_format(F.col(f.name), TEXT_TIMESTAMP_FORMAT).alias(f.name)
-                     if isinstance(f.dataType, TimestampNTZType) else F.col(f.name)
-                     for f in df.schema.fields])
+    def field(f: StructField) -> Column:
+        if isinstance(f.dataType, TimestampNTZType):
+            return F.col(f.name).cast("string").alias(f.name)
+        return protect_null_text(F.col(f.name), null_value).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+
+    out = df.select([field(f) for f in df.schema.fields])
     (out.write.mode("overwrite").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", null_value).option("emptyValue", '""').csv(path))
+     .option("escape", '"').option("nullValue", null_value).option("emptyValue", '""').csv(path))
 
 
 def write_and_read_back_csv(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as text with :func:`write_csv_table` and read every column back as text."""
     write_csv_table(df, path)
-    return read_text_table(df.sparkSession, path, df.columns)
+    return read_text_table(df.sparkSession, path, df.columns, multi_line=True)
 
 
 def write_clean_tables(clean: ShopTables, out_dir: str, fmt: str = "parquet") -> dict[str, str]:

@@ -9,9 +9,10 @@ files whose stored types differ can be read with ``cast_types`` instead.
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -37,6 +38,28 @@ def bind_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def require_columns(path: str, found: list[str], schema: StructType) -> None:
+    """Raise ValueError naming the declared columns that a table lacks; reading would fill them with nulls."""
+    there = {c.lower() for c in found}
+    missing = [f.name for f in schema.fields if f.name.lower() not in there]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+
+def protect_null_text(text: Column, null_value: str) -> Column:
+    """Text as it is written beside a null marker: a value that ends like the marker gets one more first character."""
+    mark = null_value[:1]
+    return F.when(text.rlike(f"^{re.escape(mark)}+{re.escape(null_value[1:])}$"), F.concat(F.lit(mark), text)).otherwise(text) \
+        if mark else text
+
+
+def restore_null_text(text: Column, null_value: str) -> Column:
+    """The text that :func:`protect_null_text` was given."""
+    mark = null_value[:1]
+    return F.when(text.rlike(f"^{re.escape(mark)}{{2,}}{re.escape(null_value[1:])}$"), F.substring(text, 2, 1 << 30)).otherwise(text) \
+        if mark else text
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
                cast_types: bool = False) -> DataFrame:
     """Read one table in a columnar or text format with a declared schema, binding columns by name.
@@ -46,8 +69,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
     """
     if fmt == "csv":
         return read_csv_table(spark, path, schema)
+    stored = spark.read.format(fmt).load(path)
+    require_columns(path, stored.columns, schema)
     if cast_types:
-        return bind_schema(spark.read.format(fmt).load(path), schema)
+        return bind_schema(stored, schema)
     return spark.read.schema(schema).format(fmt).load(path)
 
 
@@ -62,24 +87,26 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, null_valu
     """
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("nullValue", null_value).option("emptyValue", "")
+           .option("escape", '"').option("nullValue", null_value).option("emptyValue", "")
            .option("multiLine", multi_line).option("mode", "FAILFAST").csv(path))
-    return bind_schema(raw, schema)
+    require_columns(path, raw.columns, schema)
+    return bind_schema(raw.select([restore_null_text(F.col(f"`{c}`"), null_value).alias(c) for c in raw.columns]), schema)
 
 
-def read_text_table(spark: SparkSession, path: str, columns: list[str], null_value: str = "\\N") -> DataFrame:
+def read_text_table(spark: SparkSession, path: str, columns: list[str], null_value: str = "\\N",
+                    multi_line: bool = False) -> DataFrame:
     """Read comma-separated text with a header and keep every named column as text."""
     schema = StructType([StructType().add(c, StringType()).fields[0] for c in columns])
-    return read_csv_table(spark, path, schema, null_value=null_value)
+    return read_csv_table(spark, path, schema, null_value=null_value, multi_line=multi_line)
 
 
-def raw_table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")
+def raw_table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return os.path.join(data_dir, f"{name}.{fmt}")
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str) -> ShopTables:
-    """The four raw tables of a data folder, each `<name>.parquet`, with declared schemas."""
-    t = {name: read_table(spark, raw_table_path(data_dir, name), schema) for name, schema in RAW_SCHEMAS.items()}
+def read_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> ShopTables:
+    """The four raw tables of a data folder, each `<name>.<fmt>`, with declared schemas; ``fmt`` may be ``csv``."""
+    t = {name: read_table(spark, raw_table_path(data_dir, name, fmt), schema, fmt) for name, schema in RAW_SCHEMAS.items()}
     return ShopTables(products=t["raw_products"], customers=t["raw_customers"],
                       orders=t["raw_orders"], order_lines=t["raw_order_lines"])
 
