@@ -41,8 +41,14 @@ def strip_white_space(c: Column | str) -> Column:
 
 
 def _upper_letter(letter: Column) -> Column:
-    """A letter in upper case; one that would become two letters, such as 'ß', in title case."""
-    return F.when(F.length(F.upper(letter)) == 1, F.upper(letter)).otherwise(F.initcap(letter))
+    """A letter in upper case.
+
+    One that would become two letters is put in title case ('ß' gives 'Ss'), or stays if
+    that would change again the next time.
+    """
+    title = F.initcap(letter)
+    again = F.concat(F.upper(F.substring(title, 1, 1)), F.lower(F.substring(title, 2, 9)))
+    return F.when(F.length(F.upper(letter)) == 1, F.upper(letter)).when(again == title, title).otherwise(letter)
 
 
 def title_case(c: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import clean_name, is_valid_email, with_order_dates
+from ..functions.dates import parse_order_date
 from ..sources.tables import ShopTables
 
 # The eight metrics of the integrity report, in their fixed order.
@@ -100,6 +101,22 @@ def orphan_lines(raw_lines: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
     return raw_lines.join(order_keys(cleaned_orders), "order_id", "left_anti")
 
 
+def dropped_orders(raw_orders: DataFrame) -> DataFrame:
+    """The order rows that cleaning drops, with ``reason`` and the ``bad_value`` as given."""
+    no_customer = F.coalesce(F.col("customer_id"), F.lit("")) == ""
+    reason = F.when(no_customer, "missing_customer").when(parse_order_date("order_date").isNull(), "unreadable_date")
+    return raw_orders.withColumn("reason", reason).where(F.col("reason").isNotNull()) \
+        .withColumn("bad_value", F.when(F.col("reason") == "missing_customer", F.col("customer_id")).otherwise(F.col("order_date")))
+
+
+def dropped_order_lines(raw_lines: DataFrame, raw_orders: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
+    """The order lines that cleaning drops: their order was dropped too, or never existed."""
+    known = order_keys(raw_orders).withColumn("_known", F.lit(True))
+    return orphan_lines(raw_lines, cleaned_orders).join(known, "order_id", "left") \
+        .withColumn("reason", F.when(F.col("_known"), "order_dropped").otherwise("unknown_order")) \
+        .withColumn("bad_value", F.col("order_id")).select(*raw_lines.columns, "reason", "bad_value")
+
+
 def orphan_order_ids(raw_lines: DataFrame, cleaned_orders: DataFrame) -> DataFrame:
     """Distinct orphan order ids with the number of raw line rows dropped for each."""
     return (orphan_lines(raw_lines, cleaned_orders).groupBy("order_id")

@@ -57,6 +57,24 @@ def period_bounds(kind: str, end_date: dt.date | str) -> PeriodBounds:
                         previous_start=end - (2 * w - 1) * day, previous_end=end - w * day)
 
 
+def report_bounds(orders: DataFrame) -> DataFrame:
+    """Both windows of every report that could end on a date with orders, as text 'yyyy-MM-dd'.
+
+    One row per kind and date. An end date whose previous window would start before
+    the year 1 has no row for that kind.
+    """
+    days = F.explode(F.create_map(*[F.lit(x) for pair in WINDOW_DAYS.items() for x in pair])).alias("kind", "_days")
+    ends = orders.select(F.to_date("order_date").alias("_end")).where("_end is not null").distinct().select("_end", days)
+    first = F.date_sub("_end", 2 * F.col("_days") - 1)
+
+    def text(day: Column) -> Column:
+        return day.cast("string")
+
+    return ends.where(first >= F.lit("0001-01-01").cast(DateType())).select(
+        "kind", text(F.date_sub("_end", F.col("_days") - 1)).alias("current_start"), text(F.col("_end")).alias("current_end"),
+        text(first).alias("previous_start"), text(F.date_sub("_end", F.col("_days"))).alias("previous_end"))
+
+
 def _midnight(d: dt.date) -> Column:
     # From text: a Python datetime would pass through the session time zone.
     return F.lit(f"{d.isoformat()} 00:00:00").cast(TimestampNTZType())

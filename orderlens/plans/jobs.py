@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog as q
-from ..operators import checks, cleaning, periods, synth
+from ..operators import checks, cleaning, customer_keys, periods, synth
 from ..session import scratch_path
 from ..sources.sinks import (integrity_report_lines, read_integrity_report, write_and_read_back_csv,
                              write_clean_tables, write_flagged_keys, write_integrity_report)
@@ -132,6 +132,22 @@ def flagged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.flagged_keys(_raw(spark, data_dir))
 
 
+def quarantine_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order and order line that cleaning drops, with the reason; the whole rows are written as two tables."""
+    raw, out = _raw(spark, data_dir), scratch_path(spark, "quarantine")
+    orders = _stored(cleaning.dropped_orders(raw.orders), os.path.join(out, "orders"))
+    lines = _stored(cleaning.dropped_order_lines(raw.order_lines, raw.orders, cleaning.clean_orders(raw.orders)),
+                    os.path.join(out, "order_lines"))
+    return orders.select(F.lit("orders").alias("table_name"), F.col("order_id").alias("row_key"), "reason", "bad_value") \
+        .union(lines.select(F.lit("order_lines"), "item_id", "reason", "bad_value"))
+
+
+def reconcile_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer meant by every order, also where the key is written differently."""
+    raw = _raw(spark, data_dir)
+    return customer_keys.reconcile_customer_keys(raw.orders, raw.customers)
+
+
 def clean_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.clean_all_tables(spark, data_dir, scratch_path(spark, "clean"))
 
@@ -301,6 +317,11 @@ def period_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.period_top_products(t.products, t.orders, t.order_lines, b.current_start, b.current_end)
 
 
+def period_summary_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both windows of the daily, weekly and monthly report for every date with orders."""
+    return periods.report_bounds(cleaning.clean_orders(_raw(spark, data_dir).orders))
+
+
 def _summary(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The summary of a report; its top products are written as a table of their own."""
     t, out = _sold(spark, data_dir), scratch_path(spark, f"{kind}-report")
