@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog as q
-from ..operators import checks, cleaning, customer_keys, periods, synth
+from ..operators import checks, cleaning, customer_keys, periods, sales, synth
 from ..session import scratch_path
+from ..sources.schemas import CLEAN_SCHEMAS
 from ..sources.sinks import (integrity_report_lines, read_integrity_report, write_and_read_back_csv,
                              write_clean_tables, write_flagged_keys, write_integrity_report)
 from ..sources.tables import ShopTables, raw_table_counts, read_raw_tables
@@ -159,6 +160,49 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.load_tables(spark, clean_dir)
 
 
+def load_tables_missing_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tables, then try four loads that each lack one input; none may replace anything.
+
+    Returns the input that each error names and the rows of every stored table after it.
+    The other three inputs are empty, so a replaced table would show.
+    """
+    load_tables(spark, data_dir)
+    rows = []
+    for absent in pipeline.LOADED_NAMES:
+        partial = scratch_path(spark, "partial-load")
+        for name, table in _empty_tables(spark).items():
+            if name != absent:
+                table.write.parquet(os.path.join(partial, name))
+        try:
+            pipeline.load_tables(spark, partial)
+            named = None
+        except pipeline.MissingInputs as error:
+            named = ", ".join(pipeline.LOADED_NAMES[n] for n in error.names)
+        rows += [(pipeline.LOADED_NAMES[absent], t, named, _count(spark.table(t))) for t in pipeline.LOADED_NAMES.values()]
+    return spark.createDataFrame(rows, "absent_input string, table_name string, named_in_error string, row_count bigint")
+
+
+def _empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """Cleaned tables without rows."""
+    return {name: spark.createDataFrame([], schema) for name, schema in CLEAN_SCHEMAS.items()}
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned tables and the results of all catalog queries under their names."""
+    out = scratch_path(spark, "catalog")
+    write_clean_tables(_clean(spark, data_dir), os.path.join(out, "cleaned"))
+    return pipeline.refresh_catalog(spark, os.path.join(out, "cleaned"), os.path.join(out, "results"))
+
+
+def build_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide sales table, written in one folder per month."""
+    t, path = _sold(spark, data_dir), scratch_path(spark, "sales")
+    sold = sales.sales(t.products, t.customers, t.orders, t.order_lines)
+    # Each month is dealt to a few tasks by order, so a month has few files and no task a whole month.
+    sold.repartition("order_month", F.pmod(F.hash("order_id"), F.lit(8))).write.partitionBy("order_month").parquet(path)
+    return spark.read.schema(sold.schema).parquet(path).select(*sold.columns)
+
+
 def write_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read_back_csv(_clean(spark, data_dir).orders, scratch_path(spark, "orders-csv"))
 

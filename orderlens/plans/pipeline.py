@@ -14,12 +14,13 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import checks, cleaning, periods, synth
 from ..sources.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from ..sources.sinks import write_clean_tables, write_flagged_keys, write_integrity_report
 from ..sources.tables import ShopTables, count_rows, raw_table_path, read_clean_tables, read_raw_tables
-from .catalog import PREVIEW_QUERIES, run_query
+from .catalog import CATALOG, PREVIEW_QUERIES, run_query
 
 # Name under which each cleaned table is loaded.
 LOADED_NAMES = {"products": "products", "customers": "customers", "orders": "orders", "order_lines": "order_items"}
@@ -40,11 +41,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+class MissingInputs(FileNotFoundError):
+    """Inputs that do not exist; ``names`` lists them."""
+
+    def __init__(self, paths: dict[str, str]):
+        super().__init__("missing inputs: " + ", ".join(f"{name} ({path})" for name, path in paths.items()))
+        self.names = list(paths)
+
+
 def require_paths(spark: SparkSession, paths: dict[str, str]) -> None:
-    """Raise FileNotFoundError naming every missing input, before anything is replaced."""
-    missing = [f"{name} ({p})" for name, p in paths.items() if not path_exists(spark, p)]
+    """Raise :class:`MissingInputs` naming every missing input, before anything is replaced."""
+    missing = {name: p for name, p in paths.items() if not path_exists(spark, p)}
     if missing:
-        raise FileNotFoundError("missing inputs: " + ", ".join(missing))
+        raise MissingInputs(missing)
+
+
+def store_table(spark: SparkSession, name: str, path: str, schema: StructType, fmt: str = "parquet") -> None:
+    """Put the files at ``path`` into the catalog as ``name``, in place of an earlier table or view of that name."""
+    spark.catalog.dropTempView(name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
 
 
 def load_tables(spark: SparkSession, clean_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -57,12 +73,26 @@ def load_tables(spark: SparkSession, clean_dir: str, fmt: str = "parquet") -> Da
     require_paths(spark, paths)
     tables = read_clean_tables(spark, clean_dir, fmt)
     for name, df in tables.as_dict().items():
-        spark.catalog.dropTempView(LOADED_NAMES[name])
-        spark.sql(f"DROP TABLE IF EXISTS {LOADED_NAMES[name]}")
-        spark.catalog.createTable(LOADED_NAMES[name], path=paths[name], source=fmt, schema=df.schema)
+        store_table(spark, LOADED_NAMES[name], paths[name], df.schema, fmt)
     return count_rows({LOADED_NAMES[n]: spark.table(LOADED_NAMES[n]) for n in CLEAN_SCHEMAS})
 
 
+def refresh_catalog(spark: SparkSession, clean_dir: str, out_dir: str) -> DataFrame:
+    """Store the cleaned tables, run every catalog query on them and store each result under its name.
+
+    Returns (query_name, row_count) of the results as stored.
+    """
+    load_tables(spark, clean_dir)
+    tables = read_clean_tables(spark, clean_dir)
+    for name in CATALOG:
+        result, path = run_query(tables, name), os.path.join(out_dir, name)
+        result.write.mode("overwrite").parquet(path)
+        store_table(spark, name, path, result.schema)
+    counts = count_rows({name: spark.table(name) for name in CATALOG}, "query_name", "row_count")
+    names = spark.createDataFrame([(n,) for n in CATALOG], "query_name string")
+    return names.join(counts, "query_name", "left").select("query_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+
+
 def clean_all_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Clean the raw tables of ``raw_dir`` into ``out_dir`` and report rows read and kept.
 

@@ -133,3 +133,20 @@ def test_loaded_tables_are_stored_under_their_names(spark, data_root):
     counts = {r.table_name: r.row_count for r in jobs.load_tables(spark, os.path.join(data_root, "sf0.001")).collect()}
     assert {name: spark.table(name).count() for name in counts} == counts
     assert all(not t.isTemporary for t in spark.catalog.listTables() if t.name in counts)
+
+
+def test_failed_loads_name_the_input_and_replace_nothing(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    stored = {r.table_name: r.row_count for r in jobs.load_tables(spark, source).collect()}
+    rows = jobs.load_tables_missing_input(spark, source).collect()
+    assert len(rows) == 16 and all(r.named_in_error == r.absent_input and r.row_count == stored[r.table_name] > 0 for r in rows)
+
+
+def test_sales_add_up_to_the_monthly_revenue(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    table = jobs.build_sales_table(spark, source)
+    total = table.agg(F.sum("revenue")).first()[0]
+    clean = cleaning.clean_tables(read_raw_tables(spark, source))
+    pairs = clean.orders.join(clean.order_lines, "order_id")
+    assert table.count() == pairs.count()
+    assert total == pairs.agg(F.sum(F.expr("quantity * unit_price * (100 - discount_percent) / 100").cast("decimal(38,6)"))).first()[0]
