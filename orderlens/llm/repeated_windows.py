@@ -104,7 +104,7 @@ def _string_hashes(contents: list[bytes], length: int) -> tuple[np.ndarray, np.n
     return hashes[inside], owner[inside]
 
 
-def _repeated_in_place(groups: DataFrame, length: int, bytes_at_once: int = 4_000_000) -> DataFrame:
+def _repeated_in_place(groups: DataFrame, length: int, bytes_at_once: int = 1_000_000) -> DataFrame:
     """The repeated strings of each anchor, found inside the task that holds all of its runs."""
     def solve(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
         hashes, owner = _string_hashes([r[3] for r in rows], length)
@@ -190,7 +190,7 @@ def _merge(spans: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, anchor: int = 64,
-                   in_task: int = 50_000) -> tuple[DataFrame, DataFrame]:
+                   in_task: int = 5_000) -> tuple[DataFrame, DataFrame]:
     """The texts (id, twin, text as bytes) and, per text with repeats, the ``bounds`` of its repeated bytes.
 
     ``twin`` tells texts with one id apart. ``in_task`` is the number of different runs

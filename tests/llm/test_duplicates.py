@@ -42,7 +42,7 @@ def removed_directly(texts, length):
         yield len(t), sum(gone), spans, hashlib.sha256(bytes(b for b, g in zip(t, gone, strict=True) if not g)).hexdigest()
 
 
-@pytest.mark.parametrize("in_task", [50_000, 0])
+@pytest.mark.parametrize("in_task", [5_000, 0])
 def test_repeated_bytes_match_direct_removal(spark, in_task):
     docs = odd_documents(spark)
     rows = docs.select("doc_id", "text").collect()
