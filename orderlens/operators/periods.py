@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType
 
 from ..functions import exact_ratio, money
+from ..session import cut_lineage
 from .catalog import order_copies, order_revenue, revenue_of_copies
 from .cleaning import CLEANED_TABLES_SQL
+from .joins import join_dimension
 
 # Window length in days for each report kind.
 WINDOW_DAYS = {"daily": 1, "weekly": 7, "monthly": 30}
@@ -101,21 +103,28 @@ def tag_periods(orders: DataFrame, kind: str, end_date: dt.date | str) -> DataFr
             .withColumn("end_date", F.when(current, d(b.current_end)).otherwise(d(b.previous_end))))
 
 
+def _lines_of(picked: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the ``picked`` orders."""
+    return join_dimension(lines, picked.select("order_id").distinct(), "order_id", "left_semi")
+
+
 def _window_figures(orders: DataFrame, lines: DataFrame, b: PeriodBounds) -> DataFrame:
     """One row: orders, customers and unrounded revenue of both windows.
 
     Orders are counted per window with conditional distinct counts; revenue sums
-    every pair of a window's order row and a line with the same order_id.
+    every pair of a window's order row and a line with the same order_id. The
+    windows' orders are stored first: they are few, and the lines are cut down to them.
     """
     tagged = orders.filter(in_dates(b.previous_start, b.current_end)).select(
         "order_id", "customer_id",
         F.when(in_dates(b.current_start, b.current_end), "current").otherwise("previous").alias("period"))
+    tagged = cut_lineage(tagged)
     cur = F.col("period") == "current"
     counts = tagged.agg(
         F.countDistinct(F.when(cur, F.col("order_id"))).alias("order_count"),
         F.countDistinct(F.when(~cur, F.col("order_id"))).alias("previous_order_count"),
         F.countDistinct(F.when(cur, F.col("customer_id"))).alias("customer_count"))
-    revenue = order_copies(tagged, "period").join(order_revenue(lines), "order_id").select(
+    revenue = order_copies(tagged, "period").join(order_revenue(_lines_of(tagged, lines)), "order_id").select(
         "period", revenue_of_copies().alias("revenue")) \
         .agg(F.coalesce(F.sum(F.when(cur, F.col("revenue"))), F.lit(0)).alias("_revenue"),
              F.coalesce(F.sum(F.when(~cur, F.col("revenue"))), F.lit(0)).alias("_previous_revenue"))
@@ -131,10 +140,10 @@ def _change(current: Column, previous: Column) -> Column:
 
 def period_metrics(orders: DataFrame, lines: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """One row: distinct orders, revenue (2 places) and distinct customers with order dates in the range."""
-    picked = orders.filter(in_dates(start, end))
+    picked = cut_lineage(orders.filter(in_dates(start, end)).select("order_id", "customer_id"))
     counts = picked.agg(F.countDistinct("order_id").alias("order_count"),
                         F.countDistinct("customer_id").alias("customer_count"))
-    revenue = order_copies(picked).join(order_revenue(lines), "order_id") \
+    revenue = order_copies(picked).join(order_revenue(_lines_of(picked, lines)), "order_id") \
         .agg(F.sum(revenue_of_copies())).scalar()
     return counts.select(
         F.col("order_count").cast("bigint"), money(F.coalesce(revenue, F.lit(0))).alias("revenue"),
@@ -156,8 +165,8 @@ def period_top_products(products: DataFrame, orders: DataFrame, lines: DataFrame
     seller is combined map-side instead of landing in one join task. Each order row
     counts its lines once: copies of an order are joined once and weighted.
     """
-    picked = order_copies(orders.filter(in_dates(start, end)))
-    units = lines.select("order_id", "product_id", "quantity").join(picked, "order_id") \
+    picked = cut_lineage(order_copies(orders.filter(in_dates(start, end))))
+    units = join_dimension(lines.select("order_id", "product_id", "quantity"), picked, "order_id") \
         .groupBy("product_id").agg(F.sum(F.col("quantity") * F.col("_copies")).alias("_units"))
     per_name = units.join(products.select("product_id", "product_name"), "product_id") \
         .groupBy("product_name").agg(F.sum("_units").alias("volume"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .joins import fits_broadcast
 
 
 def _range_count(df: DataFrame, ranges: int | None) -> int:
@@ -87,6 +88,7 @@ def dense_rank_within(df: DataFrame, group: str, value: str, ranges: int | None
     values = df.select(group, value).distinct()
     placed = sorted_positions(values, [F.col(group).asc_nulls_first(), F.col(value).desc_nulls_last()], ranges)
     first = placed.groupBy(group).agg(F.min("_pos").alias("_first"))
+    first = F.broadcast(first) if fits_broadcast(first) else first  # few groups may hold very many values each
     ranked = null_safe_join(placed, first, [group]) \
         .select(group, value, (F.col("_pos") - F.col("_first") + 1).alias("_dense_rank"))
     return null_safe_join(df, ranked, [group, value])

@@ -23,6 +23,7 @@ from ..sources.schemas import CLEAN_SCHEMAS
 from ..sources.sinks import (integrity_report_lines, read_integrity_report, write_and_read_back_csv,
                              write_clean_tables, write_flagged_keys, write_integrity_report)
 from ..sources.tables import ShopTables, raw_table_counts, read_raw_tables
+from ..streaming import read_order_totals, start_order_totals
 from ..streaming import stream_clean_orders as _stream_clean_orders
 from . import catalog as cat
 from . import pipeline
@@ -407,6 +408,14 @@ def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                                 os.path.join(out, "checkpoint"))
 
 
+def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the folder's orders and order lines into a new table of order totals and return the totals."""
+    out = scratch_path(spark, "order-totals")
+    start_order_totals(spark, os.path.join(data_dir, "raw_orders*.parquet"), os.path.join(data_dir, "raw_order_lines*.parquet"),
+                       os.path.join(out, "totals"), os.path.join(out, "checkpoint")).awaitTermination()
+    return read_order_totals(spark, os.path.join(out, "totals"))
+
+
 # --- synthesis and defects -------------------------------------------------------------------------
 
 def _count(df: DataFrame) -> int:

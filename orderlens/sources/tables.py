@@ -83,9 +83,14 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, null_valu
     Every field is read as text with no white space trimmed, then cast to the
     declared type. ``null_value`` marks a null, so an empty string stays an empty
     string. ``multi_line`` is needed only when values hold line breaks; it makes
-    each file a single split.
+    each file a single split. All files of the table then need the same line ends.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
+    reader = spark.read
+    if multi_line:
+        # Named line ends keep those inside values as they are.
+        first = spark.read.option("lineSep", "\n").text(path).first()
+        reader = reader.option("lineSep", "\r\n" if first and first[0].endswith("\r") else "\n")
+    raw = (reader.option("header", True).option("inferSchema", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("escape", '"').option("nullValue", null_value).option("emptyValue", "")
            .option("multiLine", multi_line).option("mode", "FAILFAST").csv(path))
