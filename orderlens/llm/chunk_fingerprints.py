@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from .ordering import deal_in_order
 
 GEAR = np.random.default_rng(11).integers(0, 2**32, 256, dtype=np.uint32)
-SHORTEST, USUAL, LONGEST = 16, 48, 255
+SHORTEST, USUAL, LONGEST = 8, 24, 255
 # High bits of the gear hash depend on all of the last 32 bytes.
-HARD, EASY = np.uint32(0b1111111 << 25), np.uint32(0b11111 << 27)
+HARD, EASY = np.uint32(0b111111 << 26), np.uint32(0b1111 << 28)
 
 
 def chunk_ends(data: bytes) -> list[int]:
