@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import json
 import os
+import re
 from decimal import Decimal
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning
 from orderlens.plans import catalog as cat
-from orderlens.plans import pipeline
+from orderlens.plans import jobs, pipeline
 from orderlens.sources.schemas import RAW_SCHEMAS
 from orderlens.sources.sinks import write_clean_tables
 from orderlens.sources.tables import ShopTables
@@ -140,3 +141,12 @@ def test_generate_and_run_reports_every_output(spark, scratch):
     assert out["raw_order_lines"] == raw.order_lines.count()
     assert out["integrity_metrics"] == 8 and out["checks"] == 4 and out["period_summary"] == 1
     assert all(out[f"preview_{n}"] <= 5 for n in cat.PREVIEW_QUERIES)
+
+
+@pytest.mark.parametrize("name", ["order_gap_risk", "top_customers", "regional_running_revenue", "monthly_spend_tiers",
+                                  "first_last_category", "year_over_year_revenue"])
+def test_orders_are_read_and_parsed_once(spark, data_root, name):
+    result = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet [^\n]*?order_date#", plan)) == 1
