@@ -49,16 +49,19 @@ _ONE_TO_ONE = str.maketrans(LOOKALIKES | {chr(0xFF01 + i): chr(0x21 + i) for i i
 _NUMBER_RUN = re.compile(rf"(?:\b(?:plus|\+)\s*)?\b(?:{_SPELLED})(?:[\s,.-]{{1,3}}(?:{_SPELLED})\b){{6,}}", re.I)
 _NUMBER_PART = re.compile(rf"plus|\+|{_SPELLED}", re.I)
 _AT = r"\s?[(\[{<]\s?at\s?[)\]}>]\s?"
-_DOT = r"(?:\s?[(\[{<]\s?(?:dot|punkt|point|punto)\s?[)\]}>]\s?|\sdot\s)"
+_DOT = r"(?:\s?[(\[{<]\s?(?:dot|punkt|point|punto)\s?[)\]}>]\s?|\sdot\s|(?<=[0-9])\s(?:punkt|point|punto)\s(?=[0-9]))"
 _NAME = r"[A-Za-z0-9-]+"
-# A bare "at" is common in prose. It counts only before a spelled dot or a well-known ending.
-_DISGUISED = re.compile(
-    rf"(?:(?<=[A-Za-z0-9_+-])(?:{_AT}|@)(?={_NAME}(?:{_DOT}|\.){_NAME})"
-    rf"|(?<=[A-Za-z0-9_+-])\sat\s(?={_NAME}(?:{_DOT}{_NAME}|(?:\.{_NAME})*\.(?:com|org|net|edu|gov|info|io)\b)))"
-    rf"(?P<domain>{_NAME}(?:(?:{_DOT}|\.){_NAME})+)", re.I)
-_DOTS = re.compile(_DOT, re.I)
-# A text without any of these holds no disguised address, so the pattern need not run.
-_HINTS = re.compile(r"at\s?[)\]}>]|(?:dot|punkt|point|punto)(?:\s|[)\]}>])|\.(?:com|org|net|edu|gov|info|io)\b")
+# The last part of a domain, unlike the first word of a sentence ("at home.Then") or the ending of a file name.
+_ENDING = (r"(?!(?:txt|pdf|html?|xml|json|csv|ya?ml|docx?|xlsx?|jpe?g|png|gif|exe|log|cfg|conf|ini|java|cpp|css|js)\b)"
+           r"(?-i:[a-z]{2,}|[A-Z]{2,}|xn--[a-z0-9-]+)\b")
+# A bare "at" is common in prose. It counts only before a spelled dot or a domain that is not a web address.
+_SPELLED_AT = re.compile(
+    rf"(?<=[A-Za-z0-9_+-])(?:{_AT}(?={_NAME}(?:{_DOT}|\.){_NAME})"
+    rf"|\sat\s(?!www\.)(?={_NAME}(?:{_DOT}{_NAME}|(?:\.{_NAME})*\.{_ENDING})))", re.I)
+_SPELLED_DOT = re.compile(rf"(?<=[A-Za-z0-9_%+-]){_DOT}(?=[A-Za-z0-9_%+-])", re.I)
+# A text without any of these holds no spelled sign, so the patterns need not run.
+_AT_HINT = re.compile(r"at\s?[)\]}>]|at\s[a-z0-9-]+(?:\.|\s?[(\[{<]|\sdot\s)")
+_DOT_HINT = re.compile(r"(?:dot|punkt|point|punto)(?:\s|[)\]}>])")
 
 
 def luhn(digits: str) -> bool:
@@ -149,26 +152,35 @@ def _has_number_run(low: str) -> bool:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Spans that only the normalised text shows and that do not overlap a plain span of their kind."""
+    """Spans that only the normalised text shows: new ones, and those that reach further than a plain span of their kind."""
     work = _Rewriter(text)
-    changed = False
+    found: list[Span] = []
     if not text.isascii() and _STRANGE.search(text):
-        work.text, changed = text.translate(_ONE_TO_ONE), True
+        work.text = text.translate(_ONE_TO_ONE)
         work.apply([(m.start(), m.end(), "") for m in re.finditer(f"[{INVISIBLE}]+", work.text)])
-    low = work.text.lower()
+        found = _added(work, plain, found)
+    edits, low = work.edits, work.text.lower()
     if _has_number_run(low):
         work.apply([(m.start(), m.end(), "".join("+" if p[0].lower() in ("plus", "+") else _VALUE[p[0].lower()]
                                                  for p in _NUMBER_PART.finditer(m[0])))
                     for m in _NUMBER_RUN.finditer(work.text)])
-    if ("at" in low or "@" in low) and _HINTS.search(low):
-        work.apply([(m.start(), m.end(), "@" + _DOTS.sub(".", m["domain"])) for m in _DISGUISED.finditer(work.text)])
-    if not changed and not work.edits:
-        return []
-    found = []
+    if "at" in low and _AT_HINT.search(low):
+        work.apply([(m.start(), m.end(), "@") for m in _SPELLED_AT.finditer(work.text)])
+    if _DOT_HINT.search(low):
+        work.apply([(m.start(), m.end(), ".") for m in _SPELLED_DOT.finditer(work.text)])
+    return _added(work, plain, found) if work.edits > edits else found
+
+
+def _added(work: _Rewriter, plain: list[Span], found: list[Span]) -> list[Span]:
+    """``found`` with the spans of the rewritten text that are new or hold all known spans of their kind that they touch."""
+    known = set(plain) | set(found)
     for start, kind, end in plain_spans(work.text):
         lo, hi = work.back(start, False), work.back(end, True)
-        if not any(k == kind and s < hi and lo < e for s, k, e in plain):
-            found.append((lo, kind, hi))
+        if (lo, kind, hi) in known:
+            continue
+        touched = [(s, k, e) for s, k, e in (*plain, *found) if k == kind and s < hi and lo < e]
+        if all(lo <= s and e <= hi for s, _, e in touched):
+            found = [span for span in found if span not in touched] + [(lo, kind, hi)]
     return found
 
 

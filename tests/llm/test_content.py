@@ -41,6 +41,13 @@ def test_plain_spans_equal_the_patterns():
     ("write jоhn@exаmple.com", "jоhn@exаmple.com"),
     ("jo​hn@ex​ample.org x", "jo​hn@ex​ample.org"),
     ("call plus one five five five one two three four five six seven now", "plus one five five five one two three four five six seven"),
+    ("from 192 [dot] 168 [dot] 1 [dot] 10 today", "192 [dot] 168 [dot] 1 [dot] 10"),
+    ("from 192 dot 168 dot 1 dot 10 today", "192 dot 168 dot 1 dot 10"),
+    ("ask john [dot] doe [at] example [dot] com", "john [dot] doe [at] example [dot] com"),
+    ("ask john [dot] doe@example.com", "john [dot] doe@example.com"),
+    ("ask john@mail.example [dot] com", "john@mail.example [dot] com"),
+    ("write to name at firma.de today", "name at firma.de"),
+    ("visit us at www.example.com or look at notes.txt", None),
     ("he was at home.Then left", None),
     ("seven of nine", None),
 ])
@@ -52,6 +59,7 @@ def test_disguised_spans_point_at_the_source(text, found):
 def test_redaction_keeps_columns_and_nulls(spark):
     docs = spark.createDataFrame([(1, "a@b.co is me", 5), (2, None, 6), (3, "", 7)], "doc_id long, text string, spans int")
     assert sorted(map(tuple, personal_data.redact_personal_data(docs).collect())) == [(1, "[EMAIL] is me", 5), (2, None, 6), (3, "", 7)]
+    assert personal_data.redact("ask john [dot] doe@example.com, or john@mail.example [dot] com.") == "ask [EMAIL], or [EMAIL]."  # invented
     rows = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
     assert rows[1].spans == "email:0:6" and rows[1].n_email == 1 and rows[2].spans == ""
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
