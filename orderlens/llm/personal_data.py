@@ -2,7 +2,7 @@
 
 The plain patterns run on the text as it is. Disguised identifiers are found in a
 normalised copy: look-alike letters and full-width characters become ASCII,
-invisible characters go, runs of spelled digits become digits, and "(at)" or "dot"
+invisible characters go, spelled digits in numbers become digits, and "(at)" or "dot"
 become signs. Every rewriting keeps the place it came from, so a hit in the copy maps
 back to characters of the source.
 
@@ -45,12 +45,18 @@ _VALUE = {w: str(i) for line in DIGIT_WORDS for i, w in enumerate(line.split())}
 _SPELLED = "|".join(sorted(_VALUE, key=len, reverse=True))
 _STRANGE = re.compile(f"[{''.join(LOOKALIKES)}{INVISIBLE}！-～]")
 _ONE_TO_ONE = str.maketrans(LOOKALIKES | {chr(0xFF01 + i): chr(0x21 + i) for i in range(94)})
-# A spelled number has at least seven digits, with or without "plus" before it.
-_NUMBER_RUN = re.compile(rf"(?:\b(?:plus|\+)\s*)?\b(?:{_SPELLED})(?:[\s,.-]{{1,3}}(?:{_SPELLED})\b){{6,}}", re.I)
-_NUMBER_PART = re.compile(rf"plus|\+|{_SPELLED}", re.I)
 _AT = r"\s?[(\[{<]\s?at\s?[)\]}>]\s?"
 _DOT = r"(?:\s?[(\[{<]\s?(?:dot|punkt|point|punto)\s?[)\]}>]\s?|\sdot\s|(?<=[0-9])\s(?:punkt|point|punto)\s(?=[0-9]))"
 _NAME = r"[A-Za-z0-9-]+"
+# A number that may mix digits, spelled digits and spelled signs.
+_PART = rf"(?:\+|[0-9]++|\b(?:plus|{_SPELLED})\b)"
+_NUMBER_PART = re.compile(_PART, re.I)
+_DOT_IN_NUMBER = r"(?:\s?[(\[{<]\s?(?:dot|punkt|point|punto)\s?[)\]}>]\s?|\s(?:dot|punkt|point|punto)\s)"
+_NUMBER = re.compile(rf"(?<![0-9]){_PART}(?:(?:{_DOT_IN_NUMBER}|[\s,.()-]{{0,3}}){_PART})++", re.I)
+_DOTS = re.compile(_DOT_IN_NUMBER, re.I)
+_TOKENS = re.compile(r"\w+|\+")
+_SIGNS = frozenset("+ plus dot punkt point punto".split())
+_DIGIT_WORD = re.compile(rf"\b(?:{_SPELLED})\b", re.I)
 # The last part of a domain, unlike the first word of a sentence ("at home.Then") or the ending of a file name.
 _ENDING = (r"(?!(?:txt|pdf|html?|xml|json|csv|ya?ml|docx?|xlsx?|jpe?g|png|gif|exe|log|cfg|conf|ini|java|cpp|css|js)\b)"
            r"(?-i:[a-z]{2,}|[A-Z]{2,}|xn--[a-z0-9-]+)\b")
@@ -103,7 +109,7 @@ class _Rewriter:
     """A text that is being rewritten, with the source place of every piece."""
 
     def __init__(self, text: str):
-        self.text, self.edits = text, 0
+        self.source, self.text, self.edits = text, text, 0
         self.starts, self.sources, self.whole = [0], [0], [False]
 
     def back(self, at: int, end: bool) -> int:
@@ -143,12 +149,49 @@ class _Rewriter:
         self.edits += 1
 
 
-def _has_number_run(low: str) -> bool:
-    """Whether a lower-cased text has seven spelled digits in a row."""
-    tokens = low.replace(",", " ").replace(".", " ").replace("-", " ").split()
+def _has_spelled_number(low: str) -> bool:
+    """Whether four digits, at least one of them spelled, follow each other in a lower-cased text."""
+    tokens = _TOKENS.findall(low)
     if _VALUE.keys().isdisjoint(tokens):
         return False
-    return "1111111" in "".join(["1" if w in _VALUE else "0" for w in tokens])
+    for i in [i for i, w in enumerate(tokens) if w in _VALUE]:
+        digits = 1
+        for step, stop in ((-1, -1), (1, len(tokens))):
+            for j in range(i + step, stop, step):
+                w = tokens[j]
+                if w in _VALUE:
+                    digits += 1
+                elif "0" <= w[0] <= "9" or "0" <= w[-1] <= "9":
+                    digits += len(w)
+                elif w not in _SIGNS:
+                    break
+                if digits >= 4:
+                    return True
+    return False
+
+
+def _spelled_digits(text: str) -> list[tuple[int, int, str]]:
+    """The changes that write numbers with spelled digits in digits; the patterns decide what the numbers are."""
+    changes = []
+    for number in _NUMBER.finditer(text):
+        if not _DIGIT_WORD.search(number[0]):
+            continue
+        parts = [(m.start(), m.end(), "+" if m[0].lower() == "plus" else _VALUE.get(m[0].lower(), m[0]), m[0][0].isalpha())
+                 for m in _NUMBER_PART.finditer(text, number.start(), number.end())]
+        if sum(len(new) for _, _, new, _ in parts if new != "+") < 4:  # the shortest identifier has four digits
+            continue
+        before, last, was_word = None, "", False
+        for start, end, new, word in parts:
+            if before is not None and (word or was_word) and new != "+":
+                gap = text[before:start]
+                if last == "+" or word and was_word and not _DOTS.fullmatch(gap):
+                    changes.append((before, start, ""))
+                elif len(gap) > 1 and not _DOTS.fullmatch(gap) or gap in (",", "\n", "\t"):
+                    changes.append((before, start, " "))
+            if word:
+                changes.append((start, end, new))
+            before, last, was_word = end, new, word
+    return changes
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
@@ -160,10 +203,8 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         work.apply([(m.start(), m.end(), "") for m in re.finditer(f"[{INVISIBLE}]+", work.text)])
         found = _added(work, plain, found)
     edits, low = work.edits, work.text.lower()
-    if _has_number_run(low):
-        work.apply([(m.start(), m.end(), "".join("+" if p[0].lower() in ("plus", "+") else _VALUE[p[0].lower()]
-                                                 for p in _NUMBER_PART.finditer(m[0])))
-                    for m in _NUMBER_RUN.finditer(work.text)])
+    if _has_spelled_number(low):
+        work.apply(_spelled_digits(work.text))
     if "at" in low and _AT_HINT.search(low):
         work.apply([(m.start(), m.end(), "@") for m in _SPELLED_AT.finditer(work.text)])
     if _DOT_HINT.search(low):
@@ -179,6 +220,9 @@ def _added(work: _Rewriter, plain: list[Span], found: list[Span]) -> list[Span]:
         if (lo, kind, hi) in known:
             continue
         touched = [(s, k, e) for s, k, e in (*plain, *found) if k == kind and s < hi and lo < e]
+        # One spelled digit beside a whole phone number is a word of the sentence ("+1 212 555 0199 one day").
+        if kind == 3 and touched and _DIGIT_WORD.fullmatch((work.source[lo:touched[0][0]] + work.source[touched[-1][2]:hi]).strip(" ,.()-")):
+            continue
         if all(lo <= s and e <= hi for s, _, e in touched):
             found = [span for span in found if span not in touched] + [(lo, kind, hi)]
     return found

@@ -49,6 +49,14 @@ def test_plain_spans_equal_the_patterns():
     ("write to name at firma.de today", "name at firma.de"),
     ("visit us at www.example.com or look at notes.txt", None),
     ("he was at home.Then left", None),
+    ("call +1 two one two 555 0199 now", "+1 two one two 555 0199"),
+    ("call +1 (two one two) 555 0199 now", "+1 (two one two) 555 0199"),
+    ("call +49 170 five five five one two three now", "+49 170 five five five one two three"),
+    ("call plus 49 170 555 one two three four now", "plus 49 170 555 one two three four"),
+    ("pay with 4111 one one one one 1111 one one one one now", "4111 one one one one 1111 one one one one"),
+    ("from one nine two dot 168 dot one dot one zero today", "one nine two dot 168 dot one dot one zero"),
+    ("call +1 212 555 0199 one day", None),
+    ("in 2020 one of 15 had two or three, 4 had five", None),
     ("seven of nine", None),
 ])
 def test_disguised_spans_point_at_the_source(text, found):
