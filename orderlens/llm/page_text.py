@@ -1,14 +1,14 @@
 """The main text of web pages, by their markup and by what neighbouring pages share.
 
-Pages are paired with the page of the nearest URL path on the same host. Their lines are
-aligned by a longest common subsequence, and shared lines are page furniture. Two things
+Pages are paired with the page of the nearest URL path on the same host. Copies are passed
+over, as they share all lines, and so are pages without open lines. Their lines are aligned by a longest common subsequence, and shared lines are page furniture. Two things
 are decided by markup first, because differencing gets them wrong: menus, adverts and
 footers can differ from page to page, and an article can stand on two pages. So marked
 furniture always goes, lines inside an article always stay, and differencing decides on
 all lines that the markup leaves open.
 
 Defined results: a null or empty page has an empty text; a page without a host, or alone
-on its host, has no partner and keeps its open lines.
+on its host but for copies, has no partner and keeps its open lines.
 """
 
 from __future__ import annotations
@@ -16,13 +16,16 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import islice
 from os.path import commonprefix
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .ordering import deal_in_order
+from ..session import cut_lineage
+from .ordering import deal_beside_unlike
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|iframe|svg|title)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -107,39 +110,55 @@ def shared_lines(one: list[str], other: list[str]) -> set[int]:
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: the id, the URL, ``text`` and ``n_chars``, its length in code points."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def open_lines(lines: list[tuple[bool, str]]) -> list[str]:
+        return [line for inside, line in lines if not inside]
+
+    def kinds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = [page_lines(html.as_py() or "") for html in batch.column(1)]
+            kind = [xxhash.xxh3_64_intdigest(repr(lines).encode()) - 2**63 if open_lines(lines) else None for lines in pages]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kind, pa.int64())], names=["k", "kind"])
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        before, copies, same = None, [], []  # copies of one page, which wait for the next page that differs, and their lines
         for batch in batches:
             for i, url, place, side, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 lines = page_lines(html or "")
-                yield i, url, place, side, lines, [line for inside, line in lines if not inside]
-
-    def main_text(page: tuple, before: tuple | None, after: tuple | None) -> str:
-        host = page[2].partition("\t")[0] + "\t"
-        same_host = [p for p in (after, before) if p and len(host) > 1 and p[2].startswith(host)]
-        partner = max(same_host, key=lambda p: len(commonprefix([p[2], page[2]])), default=None)
-        shared = shared_lines(page[5], partner[5]) if partner and page[5] else set()
-        kept, k = [], -1
-        for inside, line in page[4]:
+                if not open_lines(lines):
+                    if side == 0:
+                        yield i, url, " ".join(line for _, line in lines)
+                    continue
+                if copies and lines != same:
+                    yield from main_texts(copies, same, before, (place, open_lines(lines)))
+                    before, copies = (copies[-1][2], open_lines(same)), []
+                same = lines
+                copies.append((i, url, place, side))
+        yield from main_texts(copies, same, before, None)
+
+    def main_texts(copies: list[tuple], lines: list[tuple[bool, str]], before: tuple | None, after: tuple | None) -> Iterator[tuple]:
+        found: dict[str | None, str] = {}
+        for i, url, place, side in copies:
+            if side:
+                continue
+            host = place.partition("\t")[0] + "\t"
+            same_host = [p for p in (after, before) if p and len(host) > 1 and p[0].startswith(host)]
+            partner = max(same_host, key=lambda p: len(commonprefix([p[0], place])), default=(None, []))
+            if partner[0] not in found:
+                found[partner[0]] = main_text(lines, partner[1])
+            yield i, url, found[partner[0]]
+
+    def main_text(lines: list[tuple[bool, str]], other: list[str]) -> str:
+        shared, kept, k = shared_lines(open_lines(lines), other), [], -1
+        for inside, line in lines:
             k += not inside
             if inside or k not in shared:
                 kept.append(line)
         return " ".join(kept)
 
-    def as_batch(out: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out, before, page = [], None, None
-        for after in _ended(rows(batches)):
-            if page is not None and page[3] == 0:
-                text = main_text(page, before, after)
-                out.append((page[0], page[1], text, len(text)))
-                if len(out) >= 500:
-                    yield as_batch(out)
-                    out = []
-            before, page = page, after
-        if out:
-            yield as_batch(out)
+        found = texts(batches)
+        while out := [(i, url, text, len(text)) for i, url, text in islice(found, 500)]:
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
 
     names = [id_col, url_col, "text", "n_chars"]
     kinds = [pa.int64(), pa.string(), pa.string(), pa.int64()]
@@ -150,10 +169,6 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     key = F.concat_ws("\t", host, F.regexp_extract(url, parts, 2), F.coalesce(F.col(id_col).cast("string"), F.lit("")))
     wanted = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), key.alias("place"),
                           F.col(html_col).alias("html"))
-    return deal_in_order(wanted, F.col("place")).select("id", "url", "place", "_side", "html") \
+    found = cut_lineage(wanted.select("place", "html").mapInArrow(kinds_of, "k string, kind long"))
+    return deal_beside_unlike(wanted, F.col("place"), found).select("id", "url", "place", "_side", "html") \
         .mapInArrow(run, f"`{id_col}` long, `{url_col}` string, text string, n_chars long")
-
-
-def _ended(rows: Iterator[tuple]) -> Iterator[tuple | None]:
-    yield from rows
-    yield None

@@ -139,6 +139,16 @@ def test_page_text_without_furniture(spark):
     assert got == {i: (t, len(t)) for i, t in texts.items()}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<div>Our site</div><p>{}</p><div>All rights</div>"
+    rows = [(i, f"http://h.example/a?from={i}", page.format("one")) for i in range(40)]  # fills several ranges
+    rows += [(50, "http://h.example/b", page.format("two")), (51, "http://h.example/b?x", None), (52, "http://h.example/c", page.format("two"))]
+    rows += [(i, f"http://lone.example/a?from={i}", page.format("three")) for i in (60, 61)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    assert got == {**dict.fromkeys(range(40), "one"), 50: "two", 51: "", 52: "two", **dict.fromkeys((60, 61), "Our site three All rights")}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(500):
