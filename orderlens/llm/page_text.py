@@ -42,11 +42,73 @@ _MARKED = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads
                      r"related|share|sidebar|social|sponsored|subscribe|widget)(?![a-z])", re.I)
 
 
+# Elements that may wrap the article although they are marked or a form; navigation and the like never do.
+LANDMARKS = (FURNITURE | OUTSIDE) - {"form"}
+# Start tags that end an open element whose end tag may be left out: which ones, and within which elements.
+_ITEMS, _CELLS, _GROUPS = frozenset(["dt", "dd"]), frozenset(["td", "th"]), frozenset(["thead", "tbody", "tfoot"])
+_TABLE = frozenset(["table"])
+ENDS = {"li": (frozenset(["li"]), frozenset(["ul", "ol", "menu"])), **dict.fromkeys(_ITEMS, (_ITEMS, frozenset(["dl"]))),
+        **dict.fromkeys(_CELLS, (_CELLS, _TABLE)), "tr": (frozenset(["tr"]), _TABLE), **dict.fromkeys(_GROUPS, (_GROUPS | {"tr"}, _TABLE))}
+ENDS_P = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+                   "header hgroup hr li main menu nav ol p pre search section summary table ul dt dd".split())
+
+
+def element_ends(tokens: list[re.Match], length: int) -> dict[int, tuple[int, bool]]:
+    """For the place of each start tag: where its element ends, by its end tag or implicitly, and whether it holds an article."""
+    ends: dict[int, tuple[int, bool]] = {}
+    stack: list[tuple[str, int, int]] = []  # tag, place, articles begun up to it
+    opened: dict[str, list[int]] = {}  # the places in the stack of each tag
+    blocks: list[int] = []
+    articles = 0
+
+    def last(tags: frozenset[str]) -> int:
+        return max((opened[t][-1] for t in tags if opened.get(t)), default=-1)
+
+    def close(depth: int, inner: int, outer: int) -> None:
+        while len(stack) > depth:
+            tag, start, before = stack.pop()
+            opened[tag].pop()
+            if blocks and blocks[-1] == len(stack):
+                blocks.pop()
+            ends[start] = (outer if len(stack) == depth else inner, articles > before)
+
+    for m in tokens:
+        if not m["tag"]:
+            continue
+        tag = m["tag"].lower()
+        if m["close"]:
+            at = opened[tag][-1] if opened.get(tag) else -1
+            if at >= 0 and (tag not in INLINE or not blocks or at > blocks[-1]):
+                close(at, m.start(), m.end())
+            continue
+        if tag in ENDS_P and opened.get("p"):
+            close(opened["p"][-1], m.start(), m.start())
+        if tag in ENDS:
+            ended, within = ENDS[tag]
+            limit = last(within)
+            open_now = [opened[t][-1] for t in ended if opened.get(t) and opened[t][-1] > limit]
+            if open_now:
+                close(min(open_now), m.start(), m.start())
+        if tag not in EMPTY:
+            articles += tag in ARTICLE
+            opened.setdefault(tag, []).append(len(stack))
+            if tag not in INLINE:
+                blocks.append(len(stack))
+            stack.append((tag, m.start(), articles))
+    close(0, length, length)
+    return ends
+
+
 def page_lines(html: str) -> list[tuple[bool, str]]:
-    """The lines of a page that are not marked as furniture; true for those inside an article."""
+    """The lines of a page that are not marked as furniture; true for those inside an article.
+
+    A marked element that wraps the article is no furniture. Inside an ``article``, nested ones are comments.
+    """
     lines: list[tuple[bool, str]] = []
     buffer: list[str] = []
-    depth, skipped, nested, at = 0, "", 0, 0
+    depth, inner, at = 0, 0, 0
+    tokens = list(_TOKEN.finditer(html))
+    ends = element_ends(tokens, len(html))
 
     def flush() -> None:
         line = " ".join(unescape("".join(buffer)).split())
@@ -54,30 +116,31 @@ def page_lines(html: str) -> list[tuple[bool, str]]:
             lines.append((depth > 0, line))
         buffer.clear()
 
-    for m in _TOKEN.finditer(html):
-        if not skipped and m.start() > at:
+    for m in tokens:
+        if m.start() < at:  # inside furniture
+            continue
+        if m.start() > at:
             buffer.append(html[at:m.start()])
         at = m.end()
         if not m["tag"]:
             continue
         tag, closing = m["tag"].lower(), bool(m["close"])
-        if skipped:
-            if tag == skipped:
-                nested += -1 if closing else 1
-                skipped = skipped if nested else ""
-            continue
         if tag in INLINE and not (m["rest"] and _MARKED.search(m["rest"])):
             continue
         flush()
         if closing:
             depth -= tag in ARTICLE and depth > 0
-        elif tag not in EMPTY and tag not in ("html", "body") and (
+            inner -= tag == "article" and inner > 0
+            continue
+        if tag not in EMPTY and tag not in ("html", "body") and (
                 tag in FURNITURE or tag in OUTSIDE and not depth or tag not in ARTICLE and m["rest"] and _MARKED.search(m["rest"])):
-            skipped, nested = tag, 1
-        else:
-            depth += tag in ARTICLE
-    if not skipped:
-        buffer.append(html[at:])
+            end, wraps = ends[m.start()]
+            if tag in LANDMARKS or inner or not wraps:
+                at = end
+                continue
+        depth += tag in ARTICLE
+        inner += tag == "article"
+    buffer.append(html[at:])
     flush()
     return lines
 

@@ -139,6 +139,22 @@ def test_page_text_without_furniture(spark):
     assert got == {i: (t, len(t)) for i, t in texts.items()}
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ('<div class="content has-sidebar"><div class="ad">no</div><article>yes</article></div>', "yes"),
+    ('<main><div class="has-sidebar"><article>yes<div class="comments"><article>no</article></div></article></div></main>', "yes"),
+    ('<form id="nav"><main>yes</main></form>', "yes"),
+    ('<nav><article>no</article></nav><p>yes', "yes"),
+    ('<p class="ad">no<article>yes</article>', "yes"),
+    ('<p class="ad">no<p>yes', "yes"),
+    ('<ul><li class="ad">no <ul><li>no</ul><li>yes</ul>', "yes"),
+    ('<ul><li class="ad">no</ul>yes', "yes"),
+    ('<table><tr><td class="ad">no<td>yes<tr class="ad"><td>no</table>', "yes"),
+    ('a <span class="ad">no <span>no</span></span>yes', "a yes"),
+])
+def test_marked_elements_end_where_html_ends_them(html, text):
+    assert " ".join(line for _, line in page_text.page_lines(html)) == text
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     page = "<div>Our site</div><p>{}</p><div>All rights</div>"
     rows = [(i, f"http://h.example/a?from={i}", page.format("one")) for i in range(40)]  # fills several ranges
