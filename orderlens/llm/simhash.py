@@ -94,8 +94,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id, once."""
-    kept = near_duplicates(docs, id_col, text_col, **options).where(F.col(id_col).eqNullSafe(F.col("component_id"))) \
-        .select(F.col(id_col).alias("_kept")).distinct()
-    one = docs.join(kept, docs[id_col].eqNullSafe(F.col("_kept")), "left_semi")
-    return one.dropDuplicates([id_col])
+    """``docs`` with one document of each component: the one with the smallest id, once.
+
+    Null ids come last. Of texts that share an id, the one with the smallest hash comes first.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = docs.withColumn("_key", key)
+    kept = near_duplicates(keyed, "_key", text_col, **options).where("_key = component_id") \
+        .select(F.col("_key").alias("_kept")).distinct()
+    return keyed.join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).drop("_key")

@@ -169,3 +169,11 @@ def test_contaminated_documents_or_spans_go(spark):
     assert {r.doc_id: r.text for r in decontamination.decontaminate(docs, items, "spans").collect()} == {1: "(Start) end", 2: "one two", 3: None}
     assert decontamination.decontaminate(docs, items.limit(0)).count() == 3
     assert decontamination.contamination(docs.limit(0), items).count() == 0
+
+
+def test_different_texts_without_or_with_one_id_all_stay(spark):
+    one, two, three = ("".join(f"{word}{i} " for i in range(40)) for word in ("red", "cup", "sky"))
+    rows = [(None, one), (None, two), (None, two), (7, three), (7, "other words"), (3, "other words"), (None, three)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame(
+        [(None, one), (None, two), (7, three), (3, "other words")], "doc_id long, text string").collect()))
