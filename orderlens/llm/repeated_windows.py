@@ -1,13 +1,12 @@
 """Removing passages that repeat anywhere in a corpus, down to the byte.
 
-Every string of ``length`` bytes is a suffix cut at that depth. Suffixes are sorted by
-most significant digits, and a group of one leaves the sort at once; the groups that are
-still together at full depth are exactly the repeated strings.
+All strings of ``length`` bytes are grouped by hashes, from coarse to fine. A group of one
+leaves at once; the groups that are still together at the end are the repeated strings.
 
-* First digit: the ``anchor`` bytes with the smallest hash inside the string. Neighbouring
+* First: the ``anchor`` bytes with the smallest hash inside the string. Neighbouring
   strings share it, so a run of them travels as one row.
-* Second digit: the whole run. If all runs behind an anchor are equal, they are repeated.
-* Last digit: single strings, only for anchors behind which different runs meet. A group
+* Second: the whole run. If all runs behind an anchor are equal, they are repeated.
+* Last: single strings, only for anchors behind which different runs meet. A group
   of bounded size is compared inside one task; the strings of a larger one go through
   an aggregate, so no task holds a group that grows with the corpus.
 
