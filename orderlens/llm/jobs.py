@@ -6,10 +6,12 @@ Every job takes the session and a folder with ``documents``, ``benchmark``, ``la
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chunk_fingerprints, decontamination, mixing, page_text, personal_data, quality, repeated_windows, simhash
+from . import byte_pairs, chunk_fingerprints, decontamination, mixing, page_text, personal_data, quality, repeated_windows, simhash
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +63,15 @@ def pages_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_chunk_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document its fingerprint finds in an edited copy and in the next document."""
     return chunk_fingerprints.fingerprint_edits(_table(spark, data_dir, "documents"))
+
+
+def documents_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The token ids of every document and the text they decode to, as digests.
+
+    ``vocabulary`` is a ``tokenizer.json`` file, by default ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    words = byte_pairs.read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = _table(spark, data_dir, "documents").select("doc_id", byte_pairs.encode(F.col("text"), words).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2(byte_pairs.decode(F.col("ids"), words).cast("binary"), 256).alias("decoded_sha256"))
