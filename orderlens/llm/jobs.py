@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_pairs, chunk_fingerprints, decontamination, mixing, page_text, personal_data, quality, repeated_windows, simhash
+from . import (byte_pairs, chunk_fingerprints, decontamination, divergence, mixing, page_text, personal_data, quality, repeated_windows,
+               simhash)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +76,8 @@ def documents_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2(byte_pairs.decode(F.col("ids"), words).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def documents_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the word use of every source differs from that of the others, and by which words."""
+    return divergence.audit_sources(_table(spark, data_dir, "documents"))
