@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 # The pieces that byte-level vocabularies are made for: English endings, words, numbers, marks, white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Texts are cut into pieces this many characters at a time, and so many pieces are remembered with their ids.
-WINDOW, REMEMBERED, LONGEST_REMEMBERED = 1 << 20, 500_000, 64
+WINDOW, REMEMBERED, LONGEST_REMEMBERED = 1 << 20, 250_000, 64
 # A queue entry is one number: the rank of a merge above the place of its left symbol. A pair of ids is packed alike.
 PLACE_BITS = 40
 PLACES = (1 << PLACE_BITS) - 1
@@ -173,8 +173,8 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelled = vocabulary.spelled
         for rows in batches:
-            values, ends = rows.flatten().to_pylist(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            yield pa.array([b"".join([spelled.get(i, b"") for i in values[a:b]]).decode(errors="replace")
-                            for a, b in zip([0, *ends], ends, strict=False)], pa.string())
+            # One row at a time: as Python numbers, the ids of a whole batch would take many times their size.
+            ids = (row.values.fill_null(-1).to_numpy().tolist() for row in rows)
+            yield pa.array([b"".join([spelled.get(i, b"") for i in row]).decode(errors="replace") for row in ids], pa.string())
 
     return F.arrow_udf(run, "string")(F.coalesce(ids, F.array().cast("array<int>")))
