@@ -91,11 +91,12 @@ def test_simhash_bits_and_groups(spark):
     bits = {r.doc_id: int(r.fingerprint, 16) for r in got}
     assert {r.doc_id: r.component_id for r in got} == group_directly(bits, 9)
     assert bits[900] == bits[901] == bits[907] == 0
-    text = docs.where("doc_id = 7").first().text
+    longest = docs.orderBy(F.desc(F.length("text"))).first()
+    text = longest.text
     words = ascii_lower(text).split()
     shingles = [(" ".join(words[i:i + 3]),) for i in range(max(1, len(words) - 2))]
     hashes = [r[0] % 2**64 for r in spark.createDataFrame(shingles, "s string").select(F.xxhash64("s")).collect()]
-    assert bits[7] == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    assert bits[longest.doc_id] == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
 def test_one_document_of_each_group_stays(spark):
