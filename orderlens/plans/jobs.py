@@ -3,8 +3,8 @@
 Each job takes a SparkSession and the folder, reads the raw tables, cleans
 what it needs and returns one DataFrame. Jobs that write (cleaned tables,
 reports, a streaming sink, a whole run) write into a new folder under the
-session's shared ``spark.checkpoint.dir`` and return what they wrote. Report
-jobs use the end date 2025-06-30, the checks the moment 2026-01-01 00:00:00.
+session's shared ``spark.checkpoint.dir`` and return what they wrote. Tables for
+other programs go to the store in the session's warehouse folder. Report jobs use the end date 2025-06-30, the checks the moment 2026-01-01 00:00:00.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from ..session import scratch_path
 from ..sources.schemas import CLEAN_SCHEMAS
 from ..sources.sinks import (integrity_report_lines, read_integrity_report, write_and_read_back_csv,
                              write_clean_tables, write_flagged_keys, write_integrity_report)
+from ..sources.store import default_store, save_tables, saved_tables
 from ..sources.tables import ShopTables, raw_table_counts, read_raw_tables
 from ..streaming import read_order_totals, start_order_totals
 from ..streaming import stream_clean_orders as _stream_clean_orders
@@ -155,10 +156,10 @@ def clean_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the cleaned tables, then load them by name and count what was loaded."""
+    """Write the cleaned tables, then load them by name into the store in the warehouse and count what was loaded."""
     clean_dir = scratch_path(spark, "load")
     write_clean_tables(_clean(spark, data_dir), clean_dir)
-    return pipeline.load_tables(spark, clean_dir)
+    return pipeline.load_tables(spark, clean_dir, default_store(spark))
 
 
 def load_tables_missing_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,18 +169,19 @@ def load_tables_missing_input(spark: SparkSession, data_dir: str) -> DataFrame:
     The other three inputs are empty, so a replaced table would show.
     """
     load_tables(spark, data_dir)
-    rows = []
+    store, rows = default_store(spark), []
     for absent in pipeline.LOADED_NAMES:
         partial = scratch_path(spark, "partial-load")
         for name, table in _empty_tables(spark).items():
             if name != absent:
                 table.write.parquet(os.path.join(partial, name))
         try:
-            pipeline.load_tables(spark, partial)
+            pipeline.load_tables(spark, partial, store)
             named = None
         except pipeline.MissingInputs as error:
             named = ", ".join(pipeline.LOADED_NAMES[n] for n in error.names)
-        rows += [(pipeline.LOADED_NAMES[absent], t, named, _count(spark.table(t))) for t in pipeline.LOADED_NAMES.values()]
+        saved = saved_tables(spark, store)
+        rows += [(pipeline.LOADED_NAMES[absent], t, named, _count(saved[t])) for t in pipeline.LOADED_NAMES.values()]
     return spark.createDataFrame(rows, "absent_input string, table_name string, named_in_error string, row_count bigint")
 
 
@@ -189,19 +191,17 @@ def _empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
 
 
 def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the cleaned tables and the results of all catalog queries under their names."""
-    out = scratch_path(spark, "catalog")
-    write_clean_tables(_clean(spark, data_dir), os.path.join(out, "cleaned"))
-    return pipeline.refresh_catalog(spark, os.path.join(out, "cleaned"), os.path.join(out, "results"))
+    """Save the cleaned tables and the results of all catalog queries under their names, for other programs."""
+    clean_dir = scratch_path(spark, "catalog")
+    write_clean_tables(_clean(spark, data_dir), clean_dir)
+    return pipeline.refresh_catalog(spark, clean_dir, default_store(spark))
 
 
 def build_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide sales table, written in one folder per month."""
-    t, path = _sold(spark, data_dir), scratch_path(spark, "sales")
-    sold = sales.sales(t.products, t.customers, t.orders, t.order_lines)
-    # Each month is dealt to a few tasks by order, so a month has few files and no task a whole month.
-    sold.repartition("order_month", F.pmod(F.hash("order_id"), F.lit(8))).write.partitionBy("order_month").parquet(path)
-    return spark.read.schema(sold.schema).parquet(path).select(*sold.columns)
+    """The wide sales table, saved for other programs in one folder per month."""
+    t, store = _sold(spark, data_dir), default_store(spark)
+    save_tables(spark, store, {"sales": sales.sales(t.products, t.customers, t.orders, t.order_lines)}, "order_month")
+    return saved_tables(spark, store)["sales"]
 
 
 def write_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ..operators import checks, cleaning, periods, synth
 from ..sources.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from ..sources.sinks import write_clean_tables, write_flagged_keys, write_integrity_report
+from ..sources.store import open_store, path_exists, save_tables, saved_tables
 from ..sources.tables import ShopTables, count_rows, raw_table_path, read_clean_tables, read_raw_tables
 from .catalog import CATALOG, PREVIEW_QUERIES, run_query
 
@@ -26,21 +25,6 @@ from .catalog import CATALOG, PREVIEW_QUERIES, run_query
 LOADED_NAMES = {"products": "products", "customers": "customers", "orders": "orders", "order_lines": "order_items"}
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store).
-
-    A reader checks its paths when it is created, before any file is read, so
-    resolving a text reader over the path is enough.
-    """
-    try:
-        spark.read.format("text").load(path)
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
-
-
 class MissingInputs(FileNotFoundError):
     """Inputs that do not exist; ``names`` lists them."""
 
@@ -56,41 +40,37 @@ def require_paths(spark: SparkSession, paths: dict[str, str]) -> None:
         raise MissingInputs(missing)
 
 
-def store_table(spark: SparkSession, name: str, path: str, schema: StructType, fmt: str = "parquet") -> None:
-    """Put the files at ``path`` into the catalog as ``name``, in place of an earlier table or view of that name."""
-    spark.catalog.dropTempView(name)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
+def load_tables(spark: SparkSession, clean_dir: str, store: str, fmt: str = "parquet") -> DataFrame:
+    """Save the cleaned tables in ``store`` as products, customers, orders and order_items, replacing earlier ones together.
 
+    All four inputs are checked first; if one is missing nothing is replaced. The session's SQL
+    knows the tables by name afterwards; other programs call :func:`orderlens.sources.store.open_store`.
+    Returns (table_name, row_count) of the tables as saved.
+    """
+    require_paths(spark, {name: os.path.join(clean_dir, name) for name in CLEAN_SCHEMAS})
+    save_tables(spark, store, {LOADED_NAMES[name]: df for name, df in read_clean_tables(spark, clean_dir, fmt).as_dict().items()})
+    saved = open_store(spark, store)
+    return count_all(spark, {name: saved[name] for name in LOADED_NAMES.values()})
 
-def load_tables(spark: SparkSession, clean_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Store the cleaned tables in the catalog as products, customers, orders and order_items.
 
-    The catalog tables stand on the files in ``clean_dir`` and replace earlier ones. All four inputs are checked first; if one is missing nothing is replaced.
-    Returns (table_name, row_count) of the tables as loaded.
-    """
-    paths = {name: os.path.join(clean_dir, name) for name in CLEAN_SCHEMAS}
-    require_paths(spark, paths)
-    tables = read_clean_tables(spark, clean_dir, fmt)
-    for name, df in tables.as_dict().items():
-        store_table(spark, LOADED_NAMES[name], paths[name], df.schema, fmt)
-    return count_rows({LOADED_NAMES[n]: spark.table(LOADED_NAMES[n]) for n in CLEAN_SCHEMAS})
+def count_all(spark: SparkSession, tables: dict[str, DataFrame], name_column: str = "table_name") -> DataFrame:
+    """(name, row_count) of every table, 0 for those without rows."""
+    names = spark.createDataFrame([(n,) for n in tables], f"{name_column} string")
+    return names.join(count_rows(tables, name_column), name_column, "left") \
+        .select(name_column, F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
 
 
-def refresh_catalog(spark: SparkSession, clean_dir: str, out_dir: str) -> DataFrame:
-    """Store the cleaned tables, run every catalog query on them and store each result under its name.
+def refresh_catalog(spark: SparkSession, clean_dir: str, store: str) -> DataFrame:
+    """Save the cleaned tables in ``store``, run every catalog query on them and save each result under its name.
 
-    Returns (query_name, row_count) of the results as stored.
+    Returns (query_name, row_count) of the results as saved.
     """
-    load_tables(spark, clean_dir)
-    tables = read_clean_tables(spark, clean_dir)
-    for name in CATALOG:
-        result, path = run_query(tables, name), os.path.join(out_dir, name)
-        result.write.mode("overwrite").parquet(path)
-        store_table(spark, name, path, result.schema)
-    counts = count_rows({name: spark.table(name) for name in CATALOG}, "query_name", "row_count")
-    names = spark.createDataFrame([(n,) for n in CATALOG], "query_name string")
-    return names.join(counts, "query_name", "left").select("query_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+    load_tables(spark, clean_dir, store)
+    saved = saved_tables(spark, store)
+    tables = ShopTables(**{name: saved[stored] for name, stored in LOADED_NAMES.items()})
+    save_tables(spark, store, ((name, run_query(tables, name)) for name in CATALOG))
+    saved = open_store(spark, store)
+    return count_all(spark, {name: saved[name] for name in CATALOG}, "query_name")
 
 
 def clean_all_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
@@ -111,11 +91,12 @@ def clean_all_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFra
 
 
 def end_to_end_run(spark: SparkSession, raw_dir: str, out_dir: str, as_of: dt.datetime | str,
-                   kind: str = "monthly", end_date: dt.date | str = "2025-06-30") -> DataFrame:
+                   kind: str = "monthly", end_date: dt.date | str = "2025-06-30", store: str | None = None) -> DataFrame:
     """One batch run over the raw tables of ``raw_dir``; returns (output_name, row_count).
 
     Steps: check that all inputs exist; write the cleaned tables; write the
-    integrity report and flagged keys; load the cleaned tables by name; write
+    integrity report and flagged keys; load the cleaned tables into ``store``
+    (by default a folder of ``out_dir``); write
     five-row previews of four catalog queries; write the four data checks (a
     failing check is reported, not raised); write the period report and its top
     products. The returned counts are read from the written outputs.
@@ -134,7 +115,7 @@ def end_to_end_run(spark: SparkSession, raw_dir: str, out_dir: str, as_of: dt.da
     outputs["flagged_keys"] = os.path.join(out_dir, "flagged_keys")
     write_flagged_keys(cleaning.flagged_keys(raw, t.orders), outputs["flagged_keys"])
 
-    load_tables(spark, clean_dir)
+    load_tables(spark, clean_dir, store or os.path.join(out_dir, "store"))
     for name in PREVIEW_QUERIES:
         path = os.path.join(out_dir, "previews", name)
         run_query(t, name, 5).write.mode("overwrite").parquet(path)
@@ -153,10 +134,7 @@ def end_to_end_run(spark: SparkSession, raw_dir: str, out_dir: str, as_of: dt.da
     for name, path in outputs.items():
         reader = spark.read.text if name == "integrity_metrics" else spark.read.parquet
         written[name] = reader(path)
-    counts = count_rows(written, "output_name", "row_count")
-    names = spark.createDataFrame([(n,) for n in outputs], "output_name string")
-    return (names.join(counts, "output_name", "left")
-            .select("output_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
+    return count_all(spark, written, "output_name")
 
 
 def write_raw_tables(raw: ShopTables, raw_dir: str) -> None:

@@ -14,6 +14,7 @@ from orderlens.operators import cleaning
 from orderlens.plans import catalog as cat
 from orderlens.plans import jobs, pipeline
 from orderlens.sources.schemas import RAW_SCHEMAS
+from orderlens.sources.store import saved_tables
 from orderlens.sources.sinks import write_clean_tables
 from orderlens.sources.tables import ShopTables
 from orderlens.streaming import start_clean_orders, stream_clean_orders
@@ -69,19 +70,19 @@ def test_preview_has_at_most_five_rows_of_each_query(spark):
 
 def test_load_tables_checks_inputs_before_replacing(spark, scratch):
     t = cleaning.clean_tables(raw_tables(spark))
-    clean_dir = os.path.join(scratch, "clean")
+    clean_dir, store = os.path.join(scratch, "clean"), os.path.join(scratch, "store")
     write_clean_tables(t, clean_dir)
-    counts = {r.table_name: r.row_count for r in pipeline.load_tables(spark, clean_dir).collect()}
+    counts = {r.table_name: r.row_count for r in pipeline.load_tables(spark, clean_dir, store).collect()}
     assert counts == {"products": 3, "customers": 3, "orders": 4, "order_items": 5}
-    again = {r.table_name: r.row_count for r in pipeline.load_tables(spark, clean_dir).collect()}
+    again = {r.table_name: r.row_count for r in pipeline.load_tables(spark, clean_dir, store).collect()}
     assert again == counts
     before = spark.table("orders").count()
     missing = os.path.join(scratch, "missing")
     write_clean_tables(t, missing)
     os.rename(os.path.join(missing, "orders"), os.path.join(scratch, "orders-moved"))
     with pytest.raises(FileNotFoundError, match="orders"):
-        pipeline.load_tables(spark, missing)
-    assert spark.table("orders").count() == before
+        pipeline.load_tables(spark, missing, store)
+    assert spark.table("orders").count() == before == saved_tables(spark, store)["orders"].count()
 
 
 def test_stream_resumes_without_loss_or_repeats(spark, scratch):
