@@ -200,7 +200,7 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide sales table, saved for other programs in one folder per month."""
     t, store = _sold(spark, data_dir), default_store(spark)
-    save_tables(spark, store, {"sales": sales.sales(t.products, t.customers, t.orders, t.order_lines)}, "order_month")
+    save_tables(spark, store, {"sales": sales.sales(t.products, t.customers, t.orders, t.order_lines)}, {"sales": "order_month"})
     return saved_tables(spark, store)["sales"]
 
 
