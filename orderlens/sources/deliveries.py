@@ -22,8 +22,8 @@ def import_delivery(spark: SparkSession, source: str, target: str, missing_words
 
     Columns are found by header name; one that is absent raises an error that names it.
     A field without characters is missing, and so is one that equals one of the
-    ``missing_words``. Other text stays as it is, line breaks included. A file with line
-    breaks in values cannot be split, so large tables should come as many files.
+    ``missing_words``. Other text stays as it is, line breaks included. Large files are
+    split among tasks.
     """
     def present(value: Column) -> Column:
         return F.when(~value.isin("", *missing_words), value)

@@ -8,14 +8,17 @@ files whose stored types differ can be read with ``cast_types`` instead.
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from .records import read_records
 from .schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 
 
@@ -82,22 +85,33 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, null_valu
 
     Every field is read as text with no white space trimmed, then cast to the
     declared type. ``null_value`` marks a null, so an empty string stays an empty
-    string. ``multi_line`` is needed only when values hold line breaks; it makes
-    each file a single split. All files of the table then need the same line ends.
+    string. ``multi_line`` is needed only when values hold line breaks; finding where
+    records end then takes a second reading. All files of the table then need the same
+    line ends and the same header.
     """
-    reader = spark.read
-    if multi_line:
-        # Named line ends keep those inside values as they are.
-        first = spark.read.option("lineSep", "\n").text(path).first()
-        reader = reader.option("lineSep", "\r\n" if first and first[0].endswith("\r") else "\n")
-    raw = (reader.option("header", True).option("inferSchema", False)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("escape", '"').option("nullValue", null_value).option("emptyValue", "")
-           .option("multiLine", multi_line).option("mode", "FAILFAST").csv(path))
+    options = {"inferSchema": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"',
+               "nullValue": null_value, "emptyValue": "", "multiLine": str(multi_line).lower(), "mode": "FAILFAST"}
+    raw = _read_multi_line(spark, path, options) if multi_line else spark.read.options(**options, header="true").csv(path)
     require_columns(path, raw.columns, schema)
     return bind_schema(raw.select([restore_null_text(F.col(f"`{c}`"), null_value).alias(c) for c in raw.columns]), schema)
 
 
+def _read_multi_line(spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
+    """The text columns of files whose values may hold line breaks; a file with another header than the first raises an error."""
+    records = read_records(spark, path)
+    first = records.where("first").first()
+    told = first["value"] if first else ""
+    names = next(csv.reader(io.StringIO(told.removesuffix("\r").removeprefix("\ufeff"), newline="")), [])
+    text = F.regexp_replace("value", "\r$", "") if told.endswith("\r") else F.col("value")
+    columns = StructType([StructField(f"_{i}", StringType()) for i in range(len(names))])
+    rows = records.select("file", "first", F.from_csv(text, columns.simpleString()[7:-1].replace(":", " "), options).alias("r"))
+    header = F.array(*[F.coalesce(F.col(f"r._{i}"), F.lit("")) for i in range(len(names))])
+    header = F.transform(header, lambda c: F.regexp_replace(c, "^\ufeff", ""))
+    same = F.when(header == F.array(*map(F.lit, names)), False) \
+        .otherwise(F.raise_error(F.concat(F.col("file"), F.lit(" has another header than the other files"))).cast("boolean"))
+    return rows.where(F.when(F.col("first"), same).otherwise(True)).select([F.col(f"r._{i}").alias(n) for i, n in enumerate(names)])
+
+
 def read_text_table(spark: SparkSession, path: str, columns: list[str], null_value: str = "\\N",
                     multi_line: bool = False) -> DataFrame:
     """Read comma-separated text with a header and keep every named column as text."""
