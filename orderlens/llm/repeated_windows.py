@@ -30,7 +30,7 @@ from ..session import cut_lineage, scratch_path
 MULTIPLIER = 0x9E3779B97F4A7C15
 # A random odd number for each byte value.
 BYTE_HASH = np.random.default_rng(5).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-PLACE_BITS = np.uint64(28)  # texts of up to 256 MB
+PLACE_BITS = np.uint64(32)  # texts of up to 4 GB, more than a value can hold
 # Rows of merged spans that may be broadcast to the documents; beyond it they are joined by a shuffle.
 BROADCAST_SPANS = 2_000_000
 
@@ -62,7 +62,7 @@ def anchored_runs(text: bytes, length: int, anchor: int) -> tuple[np.ndarray, np
         least = np.minimum(least[:-size], least[size:])
         size *= 2
     least = np.minimum(least[:count], least[places - size:places - size + count])
-    at = (least & np.uint64((1 << 28) - 1)).astype(np.int64)
+    at = (least & (np.uint64(1) << PLACE_BITS) - np.uint64(1)).astype(np.int64)
     first = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1])))
     return first, np.diff(np.append(first, count)), at[first], hashes[at[first]]
 
