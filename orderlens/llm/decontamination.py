@@ -47,6 +47,22 @@ def benchmark_windows(benchmark: DataFrame, item_col: str = "item_id", text_col:
         .select("item", "length", F.slice("w", F.col("start") + 1, F.col("length")).alias("window_words")).distinct()
 
 
+def _likely_places(scanned: DataFrame, targets: DataFrame) -> DataFrame:
+    """The places whose probe some target has, each with the words of its window, and a first place for every document.
+
+    Only probes and places are shuffled to find them; a document's words are read where they are, for these places alone.
+    """
+    place = F.struct("start", "length", "probe")
+    likely = scanned.select("_id", "text_key", "start", "length", "probe") \
+        .join(targets.select(F.col("t_length").alias("length"), F.col("t_probe").alias("probe")).distinct(), ["length", "probe"], "left_semi") \
+        .groupBy(F.col("_id").alias("_in"), F.col("text_key").alias("_key")).agg(F.collect_set(place).alias("places"))
+    nowhere = F.struct(F.lit(0).alias("start"), F.lit(None).cast("int").alias("length"), F.lit(None).cast("long").alias("probe"))
+    texts = scanned.where(F.coalesce("start", F.lit(0)) == 0).select("_id", "text_key", "w", "n_words")
+    return texts.join(likely, F.col("_id").eqNullSafe(F.col("_in")) & (F.col("text_key") == F.col("_key")), "left") \
+        .select("_id", "text_key", "n_words", "w", F.explode(F.concat(F.array(nowhere), F.coalesce("places", F.array()))).alias("p")) \
+        .select("_id", "text_key", "n_words", "p.*", F.slice("w", F.col("p.start") + 1, F.coalesce("p.length", F.lit(0))).alias("window"))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text", window: int = 13,
                   least_share: float = 0.05) -> DataFrame:
@@ -63,7 +79,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     for n in lengths:
         probe = F.when(F.col("length") == n, _probe(F.col("window_words"), F.lit(0), n)).otherwise(probe)
     targets = targets.select("item", F.col("length").alias("t_length"), "window_words", probe.alias("t_probe"))
-    if fits_broadcast(targets):
+    small = fits_broadcast(targets)
+    if small:
         targets = F.broadcast(targets)
 
     scanned = docs.select(F.col(id_col).alias("_id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("text_key"),
@@ -76,11 +93,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         each = F.array(*[F.struct(F.lit(n).alias("length"), _probe(F.col("w"), F.col("start"), n).alias("probe"))
                          for n in lengths])
         scanned = scanned.select("*", F.explode(each).alias("p")).select("_id", "text_key", "w", "n_words", "start", "p.*")
+    if not small:
+        scanned = _likely_places(scanned, targets)
     same = (F.col("probe") == F.col("t_probe")) & (F.col("length") == F.col("t_length")) \
-        & (F.slice("w", F.col("start") + 1, F.col("length")) == F.col("window_words"))
+        & ((F.slice("w", F.col("start") + 1, F.col("length")) if small else F.col("window")) == F.col("window_words"))
     # The first position of a document stays without a hit, so that every document has a row.
     first = F.coalesce(F.col("start"), F.lit(0)) == 0
-    found = scanned.join(targets, same, "left").where(F.col("item").isNotNull() | first & (F.col("length") == lengths[0]))
+    first = first & (F.coalesce("length", F.lit(lengths[0])) == lengths[0])
+    found = scanned.join(targets, same, "left").where(F.col("item").isNotNull() | first)
     hit = F.when(F.col("item").isNotNull(), F.struct(F.col("start"), F.col("length")))
     per_doc = found.groupBy("_id", "text_key").agg(
         F.max("n_words").cast("long").alias("n_words"), F.array_sort(F.collect_set(hit)).alias("hits"),

@@ -136,7 +136,13 @@ def test_chunks_survive_a_shift():
     assert (chunk_fingerprints.decode(chunk_fingerprints.encode(one)) == one).all()
 
 
-def test_contamination_matches_a_direct_scan(spark, data_root):
+@pytest.fixture(params=[True, False], ids=["broadcast windows", "shuffled windows"])
+def small_benchmark(request, monkeypatch):
+    """Both ways in which windows meet documents: few that are broadcast, and more than that."""
+    monkeypatch.setattr(decontamination, "fits_broadcast", lambda _: request.param)
+
+
+def test_contamination_matches_a_direct_scan(spark, data_root, small_benchmark):
     folder = os.path.join(data_root, "sf0.001")
     extra = spark.createDataFrame([(9001, None), (9002, ""), (9003, "Short ITEM"), (9004, "a short item, twice: short item")], "doc_id long, text string")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").union(extra)
@@ -161,7 +167,7 @@ def test_contamination_matches_a_direct_scan(spark, data_root):
     assert got[9004][1] == 4
 
 
-def test_contaminated_documents_or_spans_go(spark):
+def test_contaminated_documents_or_spans_go(spark, small_benchmark):
     items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
     docs = spark.createDataFrame([(1, "(Start) one, two three. end"), (2, "one two"), (3, None)], "doc_id long, text string") \
         .withColumns({c: F.lit(0) for c in ("item", "hits", "start", "length", "text_key", "n_words")})
