@@ -34,12 +34,14 @@ _TOKEN = re.compile(
 FURNITURE = frozenset("nav footer aside form button select menu dialog".split())
 OUTSIDE = frozenset(["header"])
 ARTICLE = frozenset(["article", "main"])
-INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark picture q s samp small span strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words in a class, id or role that mark furniture.
-_MARKED = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|"
-                     r"complementary|contentinfo|cookies?|disqus|footer|menu|nav|navbar|navigation|newsletter|notice|popup|promo|"
-                     r"related|share|sidebar|social|sponsored|subscribe|widget)(?![a-z])", re.I)
+# Words in a class, id or role that mark furniture. Inside an article they do so only as a whole name, alone or with a word for a part of a page.
+_MARKS = ("(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|menu|nav|navbar|"
+          "navigation|newsletter|notice|popup|promo|related|share|sidebar|social|sponsored|subscribe|widget)")
+_PARTS = "(?:[-_](?:area|bar|block|box|buttons?|container|form|items?|links?|list|section|slot|unit|widget|wrapper))?"
+_MARKED = re.compile(rf"\b(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z]){_MARKS}(?![a-z])", re.I)
+_MARKED_WHOLE = re.compile(rf"\b(?:class|id|role)\s*=\s*(?:[\"'](?:[^\"'>]*\s)?)?{_MARKS}{_PARTS}(?=[\"'\s>]|$)", re.I)
 
 
 # Elements that may wrap the article although they are marked or a form; navigation and the like never do.
@@ -125,7 +127,8 @@ def page_lines(html: str) -> list[tuple[bool, str]]:
         if not m["tag"]:
             continue
         tag, closing = m["tag"].lower(), bool(m["close"])
-        if tag in INLINE and not (m["rest"] and _MARKED.search(m["rest"])):
+        marked = m["rest"] and (_MARKED_WHOLE if depth else _MARKED).search(m["rest"])
+        if tag in INLINE and not marked:
             continue
         flush()
         if closing:
@@ -133,7 +136,7 @@ def page_lines(html: str) -> list[tuple[bool, str]]:
             inner -= tag == "article" and inner > 0
             continue
         if tag not in EMPTY and tag not in ("html", "body") and (
-                tag in FURNITURE or tag in OUTSIDE and not depth or tag not in ARTICLE and m["rest"] and _MARKED.search(m["rest"])):
+                tag in FURNITURE or tag in OUTSIDE and not depth or tag not in ARTICLE and marked):
             end, wraps = ends[m.start()]
             if tag in LANDMARKS or inner or not wraps:
                 at = end

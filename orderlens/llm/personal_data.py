@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -212,20 +212,37 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     return _added(work, plain, found) if work.edits > edits else found
 
 
+class _Places:
+    """Spans of one kind that don't overlap, for finding those that touch a place."""
+
+    def __init__(self, spans: list[Span]):
+        self.spans = sorted(spans)
+        self.starts, self.ends = [s for s, _, _ in self.spans], [e for _, _, e in self.spans]
+
+    def touching(self, lo: int, hi: int) -> list[Span]:
+        return self.spans[bisect_right(self.ends, lo):bisect_left(self.starts, hi)]
+
+
 def _added(work: _Rewriter, plain: list[Span], found: list[Span]) -> list[Span]:
     """``found`` with the spans of the rewritten text that are new or hold all known spans of their kind that they touch."""
-    known = set(plain) | set(found)
+    known, replaced, new = set(plain) | set(found), set(), []
+    places = [[_Places([span for span in spans if span[1] == kind]) for spans in (plain, found)] for kind in range(len(KINDS))]
+    latest: list[list[Span]] = [[] for _ in KINDS]
     for start, kind, end in plain_spans(work.text):
         lo, hi = work.back(start, False), work.back(end, True)
         if (lo, kind, hi) in known:
             continue
-        touched = [(s, k, e) for s, k, e in (*plain, *found) if k == kind and s < hi and lo < e]
+        before = [span for span in latest[kind] if span[0] < hi and lo < span[2]]
+        of_plain, of_found = (p.touching(lo, hi) for p in places[kind])
+        touched = [*of_plain, *(span for span in of_found if span not in replaced), *before]
         # One spelled digit beside a whole phone number is a word of the sentence ("+1 212 555 0199 one day").
         if kind == 3 and touched and _DIGIT_WORD.fullmatch((work.source[lo:touched[0][0]] + work.source[touched[-1][2]:hi]).strip(" ,.()-")):
             continue
         if all(lo <= s and e <= hi for s, _, e in touched):
-            found = [span for span in found if span not in touched] + [(lo, kind, hi)]
-    return found
+            replaced.update(touched)
+            latest[kind] = [(lo, kind, hi)]
+            new += latest[kind]
+    return [span for span in (*found, *new) if span not in replaced]
 
 
 def as_text(spans: list[Span]) -> str:

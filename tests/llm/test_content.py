@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -216,3 +217,24 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
         assert kept.columns == docs.columns, name
     assert 0 < kept.count() < docs.count()
     assert corpus_pipeline.run(spark, folder).where("taken > 0").count() > 0
+
+
+def test_long_texts_full_of_disguises_take_linear_time():
+    piece = "write to name at domain.com or me@site dot org now. "  # invented addresses
+    spans, seconds = [], []
+    for copies in (5_000, 20_000):  # about 1 MB
+        text = piece * copies
+        begun = time.perf_counter()
+        spans.append(personal_data.disguised_spans(text, personal_data.plain_spans(text)))
+        seconds.append(time.perf_counter() - begun)
+    assert [len(s) for s in spans] == [10_000, 40_000]
+    assert seconds[1] < 9 * seconds[0]  # four times the text; squared time would take sixteen times as long
+
+
+@pytest.mark.parametrize(("inside", "text"), [
+    ('<p class="share-price">Up by 3</p>', "Up by 3"), ('<section id="menu-of-the-day"><p>Soup</p></section>', "Soup"),
+    ('<p>wo<img src="x.png">rd</p>', "word"), ('<p>a</p><div class="box ad">Buy</div><div class=comment-list>Me too</div>', "a"),
+    ('<p>b</p><p class="ad">Buy<p>c</p>', "b c"), ("<p>l<label>ab</label>el</p>", "label")])
+def test_names_inside_an_article_are_furniture_only_as_a_whole(inside, text):
+    html = f'<div class="top-menu">Home</div><article>{inside}</article><div class="my-footer">end</div>'
+    assert " ".join(line for _, line in page_text.page_lines(html)) == text
