@@ -6,7 +6,7 @@ beyond it fewer, which keeps chunks near that size. A fingerprint is the set of
 digests, each with the length of its chunk as weight.
 
 Defined results: a null text is empty; an empty text has an empty fingerprint, which is
-contained in any other; equal texts have equal fingerprints.
+contained in that of another empty text only; equal texts have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def decode(fingerprint: str) -> np.ndarray:
 def containment(one: np.ndarray, other: np.ndarray) -> float:
     """The share of the first text, by length of its chunks, that the other one holds too."""
     if not len(one):
-        return 1.0
+        return float(not len(other))
     weights = (one & np.uint64(255)).astype(np.int64)
     if not len(other):
         return 0.0

@@ -34,17 +34,23 @@ TEMPLATES = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
+    "GPL-3.0": ["GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+                "This work is licensed under the GNU General Public License, version 3.",
                 "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
                 "License as published by the Free Software Foundation, either version 3 of the License, or any later version."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+    "GPL-2.0": ["GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+                "This work is licensed under the GNU General Public License, version 2.",
                 "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
                 "License as published by the Free Software Foundation; either version 2 of the License, or any later version."],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3."],
+    "LGPL-3.0": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+                 "Licensed under the GNU Lesser General Public License, version 3."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.",
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met"],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.",
+                     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission."],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Licensed under a Creative Commons Attribution 4.0 International License."],
@@ -52,6 +58,8 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
 }
+# Licences whose text is another one's with more conditions: where both are found, the longer one holds.
+EXTENDED = {"BSD-2-Clause": "BSD-3-Clause"}
 LICENCE_FILE = r"(?i)^(?:un)?(?:licen[cs]e|copying)(?:[.-][^/]*)?$"
 _TERM = re.compile(r"[a-z]+|[0-9]+")
 
@@ -99,7 +107,9 @@ class Matcher:
         if self.needed.isdisjoint(terms(text)):
             return 0.0, None
         passages = dict.fromkeys([*text.split("\n"), *(p for p in re.split(r"\n\s*\n", text) if "\n" in p.strip())])
-        return max(map(self.best, passages), key=lambda m: m[0])
+        found = [self.best(p) for p in passages]
+        top, name = max(found, key=lambda m: m[0])
+        return next((m for m in found if name in EXTENDED and m[1] == EXTENDED[name]), (top, name))
 
 
 def term_weights(files: DataFrame, text_col: str, templates: Mapping[str, list[str]]) -> dict[str, float]:

@@ -238,3 +238,13 @@ def test_long_texts_full_of_disguises_take_linear_time():
 def test_names_inside_an_article_are_furniture_only_as_a_whole(inside, text):
     html = f'<div class="top-menu">Home</div><article>{inside}</article><div class="my-footer">end</div>'
     assert " ".join(line for _, line in page_text.page_lines(html)) == text
+
+
+def test_licence_files_that_share_sentences_get_their_own_names(spark):
+    opening = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    third = "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n" \
+            "   this software without specific prior written permission."
+    texts = {"BSD-2-Clause": f"Copyright 2020\n\n{opening}\n\n1. Source\n\n2. Binary", "BSD-3-Clause": f"Copyright 2020\n\n{opening}\n\n1. Source\n\n{third}",
+             "GPL-3.0": "  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nPreamble", "LGPL-3.0": " GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n"}
+    files = spark.createDataFrame([(f"{name}/LICENSE", text) for name, text in texts.items()], "path string, text string")
+    assert {r.path.split("/")[0]: r.own_licence for r in licences.scan_licences(files).collect()} == {name: name for name in texts}
