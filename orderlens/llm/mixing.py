@@ -9,7 +9,8 @@ consecutive blocks from a seeded start. So the documents at the edge of a run gi
 part of their words, and a rerun gives the same mix.
 
 Only ids, sources and word counts are moved. Shards grow in number with their
-source, so no task holds a whole source. Everything runs as DataFrame functions.
+source, so no task holds a whole source or all of its shards; only the list of sources
+is handled in one. Everything runs as DataFrame functions.
 
 Defined results: a null text has no words; a null source is a source of its own and
 comes last; repeated rows are separate documents; an empty table gives an empty mix.
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import fits_broadcast
+from ..operators.ranking import null_safe_join, sorted_positions
 from ..session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,26 +55,35 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), share
         .select("source", "source_size", F.least("cap", F.coalesce(F.col("level") * F.col("w"), "cap")).alias("target"))
 
 
+def _with_totals(parties: DataFrame, *totals: Column) -> DataFrame:
+    """``parties`` with the ``totals`` of their ``_group``."""
+    side = parties.groupBy("_group").agg(*totals)
+    return null_safe_join(parties, F.broadcast(side) if fits_broadcast(side) else side, ["_group"])
+
+
 def apportion(parties: DataFrame, votes: str, seats: Column, within: list[str], order: list[Column]) -> DataFrame:
     """``parties`` with ``seats``: the Sainte-Laguë share of ``seats`` by ``votes`` in each group of ``within``.
 
     The final number of seats differs from the proportional one by at most half the
     number of parties, spread by size. Seats below that range are certain, so only the
-    quotients inside it are ranked: a few for each party.
+    quotients inside it are ranked: a few for each party. They are ranked over sorted
+    ranges, so a group may have any number of parties. ``order`` decides ties and tells
+    the parties of a group apart.
     """
-    group = Window.partitionBy(*within)
-    share = F.coalesce(F.col(votes) / F.nullif(F.sum(votes).over(group), F.lit(0.0)), F.lit(0.0))
-    slack = share * F.count(F.lit(1)).over(group) / 2 + 2
-    spread = parties.withColumn("_all", seats).withColumn("_share", share).withColumn("_slack", slack) \
-        .withColumn("_sure", F.greatest(F.lit(0), F.floor(F.col("_all") * F.col("_share") - F.col("_slack"))).cast("long")) \
-        .withColumn("_last", F.ceil(F.col("_all") * F.col("_share") + F.col("_slack")).cast("long")) \
-        .withColumn("_left", F.col("_all") - F.sum("_sure").over(group))
-    ranked = Window.partitionBy(*within).orderBy(F.col("_quotient").desc(), *order, "_seat")
-    won = (F.row_number().over(ranked) <= F.col("_left")) & (F.col(votes) > 0)
-    return spread.withColumn("_seat", F.explode(F.sequence(F.col("_sure") + 1, F.greatest("_last", F.col("_sure") + 1)))) \
-        .withColumn("_quotient", F.col(votes) / (2 * F.col("_seat") - 1)) \
-        .withColumn("_won", won.cast("long")) \
-        .groupBy(*parties.columns).agg((F.first("_sure") + F.sum("_won")).alias("seats"))
+    grouped = parties.withColumn("_all", seats).withColumn("_group", F.struct(*within) if within else F.lit(0))
+    spread = _with_totals(cut_lineage(grouped), F.sum(votes).alias("_votes"), F.count(F.lit(1)).alias("_parties"))
+    share = F.coalesce(F.col(votes) / F.nullif("_votes", F.lit(0.0)), F.lit(0.0))
+    slack = share * F.col("_parties") / 2 + 2
+    sure = F.greatest(F.lit(0), F.floor(F.col("_all") * share - slack)).cast("long")
+    last = F.ceil(F.col("_all") * share + slack).cast("long")
+    quotients = spread.withColumn("_sure", sure) \
+        .withColumn("_seat", F.explode(F.sequence(F.col("_sure") + 1, F.greatest(last, F.col("_sure") + 1)))) \
+        .withColumn("_quotient", F.col(votes) / (2 * F.col("_seat") - 1))
+    ranked = sorted_positions(quotients, [F.col("_group"), F.col("_quotient").desc(), *order, F.col("_seat")])
+    first_seat = F.col("_seat") == F.col("_sure") + 1
+    ranked = _with_totals(ranked, F.min("_pos").alias("_first"), F.sum(F.when(first_seat, F.col("_sure"))).alias("_given"))
+    won = (F.col("_pos") - F.col("_first") < F.col("_all") - F.col("_given")) & (F.col(votes) > 0)
+    return ranked.groupBy(*parties.columns).agg((F.first("_sure") + F.sum(won.cast("long"))).alias("seats"))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -136,13 +147,23 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents of the mix: the columns of ``docs`` with ``taken`` and ``parts``; those that give no word are gone.
+    """The texts of the mix: the columns of ``docs`` with ``part`` and ``taken``, one row for each word range taken.
 
-    Of rows that are equal in id and text one stays, with the parts of all of them.
+    The text is cut to the range, with the white space between its words, and ``taken`` is its
+    number of words. A document that the mix repeats has several rows, numbered by ``part`` from
+    1; one that gives no word has none. So the words of all rows of a source add up to its target.
+    Rows that are equal in id and text count as one, with the ranges of all of them.
     """
     mixed = mix(docs, id_col, text_col, **options).where("taken > 0").groupBy(id_col, "text_key") \
-        .agg(F.sum("taken").alias("taken"), F.flatten(F.collect_list("parts")).alias("parts")) \
+        .agg(F.first("size").alias("_size"), F.flatten(F.collect_list("parts")).alias("_parts")) \
         .withColumnsRenamed({id_col: "_mix_id", "text_key": "_mix_key"})
-    rows = docs.drop("taken", "parts").withColumn("_text_key", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
+    rows = docs.drop("part", "taken").withColumn("_text_key", F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))))
     same = rows[id_col].eqNullSafe(F.col("_mix_id")) & (F.col("_text_key") == F.col("_mix_key"))
-    return rows.join(mixed, same).dropDuplicates([id_col, "_text_key"]).drop("_mix_id", "_mix_key", "_text_key")
+    one_each = rows.join(mixed, same).dropDuplicates([id_col, "_text_key"])
+    first, end = F.col("_range.from_word"), F.col("_range.to_word")
+    words = F.regexp_extract_all(text_col, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    cut = F.array_join(F.slice(words, (first + 1).cast("int"), (end - first).cast("int")), "")
+    return one_each.select("*", F.posexplode("_parts").alias("_place", "_range")) \
+        .withColumn(text_col, F.when(end - first == F.col("_size"), F.col(text_col)).otherwise(cut)) \
+        .withColumn("part", F.col("_place") + 1).withColumn("taken", end - first) \
+        .drop("_mix_id", "_mix_key", "_text_key", "_size", "_parts", "_place", "_range")

@@ -27,10 +27,10 @@ KEPT_HEADERS = ["connection", "content-encoding", "content-length", "content-ran
 
 
 def canonical_url(url: Column) -> Column:
-    """A URL without scheme, user, ``www.``, default port, fragment and final slash, its host in lower case."""
+    """A URL without scheme, user, ``www.``, default port, fragment and slash at the end of its path, its host in lower case."""
     rest = F.regexp_replace(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*:", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(rest, r"^//(?:[^/?#@]*@)?([^/?#]*)", 1)), r"^www\.|:(?:80|443)$", "")
-    path = F.regexp_replace(F.regexp_extract(rest, r"^//[^/?#]*([^#]*)", 1), r"/+(\?|$)", "$1")
+    path = F.regexp_replace(F.regexp_extract(rest, r"^//[^/?#]*([^#]*)", 1), r"^([^?]*?)/+(\?|$)", "$1$2")
     return F.concat(host, path)
 
 

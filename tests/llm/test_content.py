@@ -4,6 +4,7 @@ import os
 import random
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -130,6 +131,32 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_seats_of_each_group_with_ties(spark):
+    parties = spark.createDataFrame([(g, i, 5.0) for g, n in (("a", 40), (None, 3), ("b", 1)) for i in range(n)], "g string, party int, votes double")
+    seats = F.when(F.col("g") == "a", 50).otherwise(7)
+    got = {(r.g, r.party): r.seats for r in mixing.apportion(parties, "votes", seats, ["g"], [F.col("party")]).collect()}
+    assert got == {("a", i): 1 + (i < 10) for i in range(40)} | {(None, i): 2 + (i < 1) for i in range(3)} | {("b", 0): 7}
+
+
+def test_mixed_texts_hold_the_words_of_the_mix(spark):
+    rows = [(i, "\n" * (i % 2) + " ".join(f"{i}.{k}" + "\t" * (k % 3) for k in range(i % 40)), "abc"[i % 3], 1) for i in range(300)]
+    docs = spark.createDataFrame([*rows, (None, None, None, 1), (5, "x  y", "b", 1), (5, "x  y", "b", 1)], "doc_id long, text string, source string, part int")
+    options = {"block_words": 16, "shard_words": 500}
+    want, got = mixing.mix(docs, **options).collect(), mixing.mixed_documents(docs, **options).collect()
+    assert got and all(len(r.text.split()) == r.taken > 0 for r in got)
+    assert Counter((r.source, r.doc_id) for r in got for _ in range(r.taken)) == Counter((r.source, r.doc_id) for r in want for _ in range(r.taken))
+    texts = {(r.doc_id, r.source): r.text for r in docs.where("part = 1 and text <> 'x  y'").collect()}
+    assert all(r.text in texts[r.doc_id, r.source] for r in got if not r.text.startswith("x") and r.text != "y")
+    assert mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_urls_that_differ_in_their_query_stay_apart(spark):
+    urls = ["http://www.A.com/p/", "https://a.com:443/p#top", "http://a.com/p/?q=x/", "http://a.com/p?q=x", "http://a.com/", "//a.com"]
+    got = [r[0] for r in spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "i int, u string").coalesce(1).orderBy("i")
+           .select(revisits.canonical_url(F.col("u"))).collect()]
+    assert got == ["a.com/p", "a.com/p", "a.com/p?q=x/", "a.com/p?q=x", "a.com", "a.com"]
+
+
 def test_page_text_without_furniture(spark):
     page = ("<html><head><title>T</title></head><body><header>Top</header><div>Our site</div><article><h1>A &amp;  b</h1><p>one <b>tw</b>o<br>"
             "three<div class='comments'><div>x</div>no</div><script>var a='</p>'</script><p>{}</article><footer>&copy;</footer></body></html>")
@@ -216,7 +243,8 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
         kept = stage(spark, kept, folder)
         assert kept.columns == docs.columns, name
     assert 0 < kept.count() < docs.count()
-    assert corpus_pipeline.run(spark, folder).where("taken > 0").count() > 0
+    mixed = corpus_pipeline.run(spark, folder)
+    assert mixed.count() > 0 and mixed.where("taken = 0 or n_chars <> length(text)").count() == 0
 
 
 def test_long_texts_full_of_disguises_take_linear_time():
