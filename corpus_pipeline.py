@@ -29,14 +29,18 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return decontamination.decontaminate(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
+def _count_characters(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders and count the characters anew."""
-    return personal_data.redact_personal_data(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return _count_characters(personal_data.redact_personal_data(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents of the mix by source weights, with the word ranges taken from each."""
-    return mixing.mixed_documents(docs)
+    """The texts of the mix by source weights: cut to the words taken, repeated texts in several rows."""
+    return _count_characters(mixing.mixed_documents(docs))
 
 
 STAGES = [
