@@ -6,7 +6,8 @@ beyond it fewer, which keeps chunks near that size. A fingerprint is the set of
 digests, each with the length of its chunk as weight.
 
 Defined results: a null text is empty; an empty text has an empty fingerprint, which is
-contained in that of another empty text only; equal texts have equal fingerprints.
+contained in that of another empty text only; equal texts have equal fingerprints;
+repeated rows are separate documents; ids are numbers or text.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from .ordering import deal_in_order
 
@@ -121,9 +123,16 @@ def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
 
     names = [id_col, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    falling = F.coalesce(F.bitwise_not("id"), F.lit(2**63 - 1))
+    kinds = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    texts = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    kind = docs.schema[id_col].dataType
+    if isinstance(kind, StringType):
+        # Inverted hex digits sort backwards; the letter behind them puts a longer id before its own beginning.
+        inverted = F.translate(F.hex("id"), "0123456789ABCDEF", "FEDCBA9876543210")
+        falling = F.coalesce(F.concat(inverted, F.lit("G")), F.lit("H"))
+    else:
+        falling = F.coalesce(F.bitwise_not(F.col("id").cast("long")), F.lit(2**63 - 1))
     return deal_in_order(texts, falling, circular=True).where("_side >= 0").select("id", "_side", "text") \
-        .mapInArrow(run, f"`{id_col}` long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-                         "near_edited double, near_next double")
+        .mapInArrow(run, f"`{id_col}` string, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+                         "near_edited double, near_next double") \
+        .withColumn(id_col, F.col(id_col).cast(kind))

@@ -8,7 +8,8 @@ furniture always goes, lines inside an article always stay, and differencing dec
 all lines that the markup leaves open.
 
 Defined results: a null or empty page has an empty text; a page without a host, or alone
-on its host but for copies, has no partner and keeps its open lines.
+on its host but for copies, has no partner and keeps its open lines; repeated rows are
+separate pages; ids are numbers or text and may be null.
 """
 
 from __future__ import annotations
@@ -227,14 +228,15 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)], names=names)
 
     names = [id_col, url_col, "text", "n_chars"]
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64()]
+    kinds = [pa.string(), pa.string(), pa.string(), pa.int64()]
     parts = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
     url = F.coalesce(F.col(url_col), F.lit(""))
     host = F.lower(F.regexp_extract(url, parts, 1))
     # The id makes the key unique, so that no range is larger for a URL that stands on many rows.
     key = F.concat_ws("\t", host, F.regexp_extract(url, parts, 2), F.coalesce(F.col(id_col).cast("string"), F.lit("")))
-    wanted = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), key.alias("place"),
+    wanted = pages.select(F.col(id_col).cast("string").alias("id"), F.col(url_col).alias("url"), key.alias("place"),
                           F.col(html_col).alias("html"))
     found = cut_lineage(wanted.select("place", "html").mapInArrow(kinds_of, "k string, kind long"))
     return deal_beside_unlike(wanted, F.col("place"), found).select("id", "url", "place", "_side", "html") \
-        .mapInArrow(run, f"`{id_col}` long, `{url_col}` string, text string, n_chars long")
+        .mapInArrow(run, f"`{id_col}` string, `{url_col}` string, text string, n_chars long") \
+        .withColumn(id_col, F.col(id_col).cast(pages.schema[id_col].dataType))

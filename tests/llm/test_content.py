@@ -193,6 +193,13 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == {**dict.fromkeys(range(40), "one"), 50: "two", 51: "", 52: "two", **dict.fromkeys((60, 61), "Our site three All rights")}
 
 
+def test_pages_with_text_ids_repeated_rows_and_none(spark):
+    rows = [("a1", "http://h.example/a", "<p>one"), ("a1", "http://h.example/a", "<p>one"), (None, None, "<p>two")]
+    pages = spark.createDataFrame(rows, "page_id string, url string, html string")
+    assert Counter((r.page_id, r.text) for r in page_text.extract_text(pages).collect()) == {("a1", "one"): 2, (None, "two"): 1}
+    assert page_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(500):

@@ -127,6 +127,17 @@ def test_edited_copies_by_descending_id(spark):
     assert chunk_fingerprints.fingerprint_edits(docs.limit(0)).count() == 0
 
 
+def test_edited_copies_of_documents_with_text_ids(spark):
+    ids = ["a", "ab", "a1", "", "é", "b", None]
+    texts = {i: f"text {n} " * 9 for n, i in enumerate(ids)}
+    order = [*sorted((i for i in ids if i is not None), key=str.encode, reverse=True), None]
+    got = {r.name: r for r in chunk_fingerprints.fingerprint_edits(spark.createDataFrame(list(texts.items()), "name string, text string"), "name").collect()}
+    assert got.keys() == texts.keys()
+    for i, after in zip(order, [*order[1:], order[0]], strict=True):
+        edited = texts[i][:len(texts[i]) * 2 // 3] + texts[after][:len(texts[i]) // 3]
+        assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+
+
 def test_chunks_survive_a_shift():
     text = " ".join(str(random.Random(i).random()) for i in range(2000)).encode()
     ends = chunk_fingerprints.chunk_ends(text)
