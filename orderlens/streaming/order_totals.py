@@ -1,8 +1,8 @@
 """Keep the net value of every order up to date while orders and order lines keep arriving.
 
 Both tables are one stream of events. The state remembers the keys seen so far, so
-an order or a line that is sent again counts once however late it comes; with many
-keys, use the RocksDB state store, which keeps them on disk. Each batch stores one row
+an order or a line that is sent again counts once however late it comes. The keys are
+kept on disk by the RocksDB state store, unless the session names another one. Each batch stores one row
 per order that it touches, and an order's total is the sum of its rows. So a batch costs
 what it brings, not what is stored, and the busiest order is summed in parts.
 
@@ -28,6 +28,8 @@ from ..sources.store import path_exists
 TOTALS = "order_id string, customer_id string, order_date timestamp_ntz, line_count bigint, revenue decimal(38,6)"
 # So many parts are added up to one of the next size. A stored table keeps the number it was begun with.
 MERGED = 10
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def order_events(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
@@ -103,7 +105,15 @@ def start_order_totals(spark: SparkSession, orders: str, lines: str, target: str
         session.range(1).write.mode("overwrite").parquet(os.path.join(target, "finished", str(batch_id)))
 
     writer = events.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).outputMode("append")
-    return (writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)).start()
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    if spark.conf.get(STATE_STORE, None):
+        return writer.start()
+    # A query keeps the settings with which it starts, so the session has this one only for a moment.
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(STATE_STORE)
 
 
 def read_order_totals(spark: SparkSession, target: str) -> DataFrame:
