@@ -52,7 +52,8 @@ def write_clean_tables(clean: ShopTables, out_dir: str, fmt: str = "parquet") ->
         data = df.select([f.name for f in CLEAN_SCHEMAS[name].fields])
         if name in ("orders", "order_lines"):
             data = data.sortWithinPartitions("order_id")
-        data.write.mode("overwrite").format(fmt).save(path)
+        writer = data.write.mode("overwrite").format(fmt)
+        (writer.option("compression", "zstd") if fmt == "parquet" else writer).save(path)
         paths[name] = path
     return paths
 
