@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from ..operators import checks, cleaning, periods, synth
 from ..sources.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from ..sources.sinks import write_clean_tables, write_flagged_keys, write_integrity_report
-from ..sources.store import open_store, path_exists, save_tables, saved_tables
+from ..sources.store import open_store, path_exists, save_tables
 from ..sources.tables import ShopTables, count_rows, raw_table_path, read_clean_tables, read_raw_tables
 from .catalog import CATALOG, PREVIEW_QUERIES, run_query
 
 # Name under which each cleaned table is loaded.
 LOADED_NAMES = {"products": "products", "customers": "customers", "orders": "orders", "order_lines": "order_items"}
+# The large tables are joined and grouped by order again and again.
+CLUSTERED_BY = {"orders": "order_id", "order_items": "order_id"}
 
 
 class MissingInputs(FileNotFoundError):
@@ -48,7 +50,8 @@ def load_tables(spark: SparkSession, clean_dir: str, store: str, fmt: str = "par
     Returns (table_name, row_count) of the tables as saved.
     """
     require_paths(spark, {name: os.path.join(clean_dir, name) for name in CLEAN_SCHEMAS})
-    save_tables(spark, store, {LOADED_NAMES[name]: df for name, df in read_clean_tables(spark, clean_dir, fmt).as_dict().items()})
+    save_tables(spark, store, {LOADED_NAMES[name]: df for name, df in read_clean_tables(spark, clean_dir, fmt).as_dict().items()},
+                cluster_by=CLUSTERED_BY)
     saved = open_store(spark, store)
     return count_all(spark, {name: saved[name] for name in LOADED_NAMES.values()})
 
@@ -60,14 +63,19 @@ def count_all(spark: SparkSession, tables: dict[str, DataFrame], name_column: st
         .select(name_column, F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
 
 
+def loaded_tables(spark: SparkSession, store: str) -> ShopTables:
+    """The cleaned tables that :func:`load_tables` saved in ``store``, read in the buckets of their orders."""
+    saved = open_store(spark, store)
+    return ShopTables(**{name: saved[stored] for name, stored in LOADED_NAMES.items()})
+
+
 def refresh_catalog(spark: SparkSession, clean_dir: str, store: str) -> DataFrame:
     """Save the cleaned tables in ``store``, run every catalog query on them and save each result under its name.
 
     Returns (query_name, row_count) of the results as saved.
     """
     load_tables(spark, clean_dir, store)
-    saved = saved_tables(spark, store)
-    tables = ShopTables(**{name: saved[stored] for name, stored in LOADED_NAMES.items()})
+    tables = loaded_tables(spark, store)
     save_tables(spark, store, ((name, run_query(tables, name)) for name in CATALOG))
     saved = open_store(spark, store)
     return count_all(spark, {name: saved[name] for name in CATALOG}, "query_name")
@@ -115,7 +123,9 @@ def end_to_end_run(spark: SparkSession, raw_dir: str, out_dir: str, as_of: dt.da
     outputs["flagged_keys"] = os.path.join(out_dir, "flagged_keys")
     write_flagged_keys(cleaning.flagged_keys(raw, t.orders), outputs["flagged_keys"])
 
-    load_tables(spark, clean_dir, store or os.path.join(out_dir, "store"))
+    store = store or os.path.join(out_dir, "store")
+    load_tables(spark, clean_dir, store)
+    t = loaded_tables(spark, store)
     for name in PREVIEW_QUERIES:
         path = os.path.join(out_dir, "previews", name)
         run_query(t, name, 5).write.mode("overwrite").parquet(path)

@@ -43,13 +43,15 @@ def write_clean_tables(clean: ShopTables, out_dir: str, fmt: str = "parquet") ->
     """Write the four cleaned tables under ``out_dir``, one folder each, replacing earlier copies.
 
     Orders and order lines are the large tables; both are written sorted within
-    files by ``order_id`` so that readers that join them on that key read
-    clustered data.
+    files by ``order_id``, each order in one file, so that readers that join them on
+    that key read clustered data and a store deals them to buckets without many small files.
     """
     paths = {}
     for name, df in clean.as_dict().items():
         path = os.path.join(out_dir, name)
         data = df.select([f.name for f in CLEAN_SCHEMAS[name].fields])
+        if name == "orders":  # the lines were dealt by order when they met the cleaned orders
+            data = data.repartition("order_id")
         if name in ("orders", "order_lines"):
             data = data.sortWithinPartitions("order_id")
         writer = data.write.mode("overwrite").format(fmt)
