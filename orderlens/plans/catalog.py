@@ -8,6 +8,7 @@ with :func:`orderlens.plans.pipeline.load_tables`.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,10 @@ CATALOG: dict[str, CatalogQuery] = {
 # The queries a batch run previews, five rows each.
 PREVIEW_QUERIES = ("category_revenue", "top_customers", "return_rate_by_category", "year_over_year_revenue")
 
+# Queries that join lines to the cleaned orders. The join drops orphan lines, so they give the same rows with all raw lines.
+JOINED_TO_ORDERS = ("top_customers", "regional_running_revenue", "monthly_spend_tiers", "customer_value_quartiles",
+                    "year_over_year_revenue", "first_last_category", "cumulative_revenue_share")
+
 
 def run_query(tables: ShopTables, name: str, limit: int | None = None) -> DataFrame:
     """Run the catalog query ``name``; ``limit`` keeps only its first rows."""
@@ -48,16 +53,19 @@ def run_query(tables: ShopTables, name: str, limit: int | None = None) -> DataFr
     return df if limit is None else df.limit(limit)
 
 
-def catalog_preview(tables: ShopTables, names: tuple[str, ...] = PREVIEW_QUERIES, rows: int = 5) -> DataFrame:
+def catalog_preview(tables: ShopTables, names: tuple[str, ...] = PREVIEW_QUERIES, rows: int = 5,
+                    raw_lines: DataFrame | None = None) -> DataFrame:
     """The first ``rows`` rows of each named query as (query_name, row), the row as JSON text.
 
     Queries have different columns, so each row is carried as JSON, null fields
     included; the preview of each query is a top-k of that query and never more
-    than ``rows`` rows.
+    than ``rows`` rows. With ``raw_lines``, queries that join lines to orders read these, which
+    spares them the join that cleans the lines.
     """
     out = None
     for name in names:
-        part = run_query(tables, name, rows)
+        joined = raw_lines is not None and name in JOINED_TO_ORDERS
+        part = run_query(replace(tables, order_lines=raw_lines) if joined else tables, name, rows)
         part = part.select(F.lit(name).alias("query_name"),
                            F.to_json(F.struct(*[F.col(c) for c in part.columns]),
                                      {"ignoreNullFields": "false"}).alias("row"))

@@ -333,7 +333,7 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.catalog_preview(_clean(spark, data_dir))
+    return cat.catalog_preview(_clean(spark, data_dir), raw_lines=_raw(spark, data_dir).order_lines)
 
 
 def run_query_by_name(spark: SparkSession, data_dir: str, name: str = "top_customers",

@@ -68,6 +68,13 @@ def test_preview_has_at_most_five_rows_of_each_query(spark):
     assert first[0] == {"category": "Electronics", "revenue": 270.0}
 
 
+def test_catalog_preview_is_the_same_with_raw_lines(spark):
+    raw = raw_tables(spark)
+    t = cleaning.clean_tables(raw)
+    assert raw.order_lines.count() > t.order_lines.count()
+    assert bag(cat.catalog_preview(t, tuple(cat.CATALOG), 1000, raw_lines=raw.order_lines)) == bag(cat.catalog_preview(t, tuple(cat.CATALOG), 1000))
+
+
 def test_load_tables_checks_inputs_before_replacing(spark, scratch):
     t = cleaning.clean_tables(raw_tables(spark))
     clean_dir, store = os.path.join(scratch, "clean"), os.path.join(scratch, "store")
