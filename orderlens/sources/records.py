@@ -5,6 +5,9 @@ each split in which state it ends: once for a split that begins between records,
 that begins inside a quoted value. Following these notes through a file gives the state in which every
 split really begins. A second pass then joins lines into records. A record that runs over
 the end of a split comes in pieces, which are put together by the place where it began.
+
+Most lines are whole records. Both passes look for batches of such lines with one Arrow call
+and go through single lines only where a batch has others, or begins inside a value.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from collections.abc import Iterator
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 INSIDE = r'[^"]*+(?:""[^"]*+)*+"[^,]*+'
 VALUE = rf'(?:"{INSIDE}|[^",][^,]*+|)'
 CLOSED, REST_OF_VALUE = re.compile(rf"{VALUE}(?:,{VALUE})*+"), re.compile(INSIDE)
+# The same for Arrow, which has no possessive repeats: no quote follows the one that closes a value.
+WHOLE_VALUE = r'(?:"[^"]*(?:""[^"]*)*"(?:[^",][^,]*)?|[^",][^,]*|)'
+WHOLE_LINE = rf"^{WHOLE_VALUE}(?:,{WHOLE_VALUE})*$"
 
 
 def leaves_open(line: str, inside: bool) -> bool:
@@ -47,32 +54,41 @@ def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"), "value")
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, str]]:
-    for batch in batches:
-        yield from zip(*(c.to_pylist() for c in batch.columns), strict=True)
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple[str, int, str]]:
+    return zip(*(c.to_pylist() for c in batch.columns), strict=True)
+
+
+def whole_records(batch: pa.RecordBatch, split: tuple[str, int] | None) -> bool:
+    """Whether all lines of ``batch`` belong to ``split`` and none ends inside a value, if the first begins between records."""
+    return split is not None and all(pc.all(pc.equal(c, v)).as_py() for c, v in zip(batch.columns, split)) \
+        and pc.all(pc.match_substring_regex(batch.column(2), WHOLE_LINE)).as_py()
 
 
 def open_splits(lines: DataFrame) -> tuple[dict[tuple[str, int], int], set[str]]:
     """Where splits begin inside a quoted value, with the split in which that record began; and the files that have such records."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, between, inside, through = None, False, True, True
-        for file, at, line in _rows(batches):
-            if (file, at) != split:
-                if split:
-                    yield told(split, between, inside, through)
-                split, between, inside, through = (file, at), False, True, True
-            if '"' in line:
-                between, inside = leaves_open(line, between), leaves_open(line, inside)
-                through &= inside
+        for lines in batches:
+            if not between and not inside and whole_records(lines, split):
+                continue
+            for file, at, line in _rows(lines):
+                if (file, at) != split:
+                    if split:
+                        yield told(split, between, inside, through)
+                    split, between, inside, through = (file, at), False, True, True
+                if '"' in line:
+                    alike, between = between == inside, leaves_open(line, between)
+                    inside = between if alike else leaves_open(line, inside)
+                    through &= inside
         if split:
             yield told(split, between, inside, through)
 
     def told(split: tuple[str, int], *ends: bool) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([dict(zip(("file", "at", "between", "inside", "through"), (*split, *ends), strict=True))])
 
-    found = lines.mapInArrow(run, "file string, at long, between boolean, inside boolean, through boolean").orderBy("file", "at")
+    found = lines.mapInArrow(run, "file string, at long, between boolean, inside boolean, through boolean")
     began_in, files, file, began = {}, set(), None, None
-    for r in found.collect():  # one row for each split
+    for r in sorted(found.collect(), key=lambda r: (r["file"], r["at"])):  # one row for each split
         if r["file"] != file:
             file, began = r["file"], None
         if began is not None:
@@ -96,20 +112,27 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, split, held, inside, began, n = [], None, [], False, None, 0
-        for file, at, line in _rows(batches):
-            if (file, at) != split:
-                if held:  # the record goes on in the next split
-                    out.append((*split, split[1] if began is None else began, n, "\n".join(held)))
-                split, held, began, n = (file, at), [], began_in.get((file, at)), 0
-                inside = began is not None
-            held.append(line)
-            inside = leaves_open(line, inside)
-            if not inside:
-                out.append((file, at, began, n, "\n".join(held)))
-                held, began, n = [], None, n + 1
-            if len(out) >= 5000:
-                yield batch(out)
-                out = []
+        for lines in batches:
+            if not inside and whole_records(lines, split):
+                count = lines.num_rows
+                yield pa.RecordBatch.from_arrays([lines.column(0), lines.column(1), pa.nulls(count, pa.int64()),
+                                                  pa.array(range(n, n + count), pa.int64()), lines.column(2)], names=names)
+                n += count
+                continue
+            for file, at, line in _rows(lines):
+                if (file, at) != split:
+                    if held:  # the record goes on in the next split
+                        out.append((*split, split[1] if began is None else began, n, "\n".join(held)))
+                    split, held, began, n = (file, at), [], began_in.get((file, at)), 0
+                    inside = began is not None
+                held.append(line)
+                inside = leaves_open(line, inside)
+                if not inside:
+                    out.append((file, at, began, n, "\n".join(held)))
+                    held, began, n = [], None, n + 1
+                if len(out) >= 5000:
+                    yield batch(out)
+                    out = []
         if held:
             out.append((*split, split[1] if began is None else began, n, "\n".join(held)))
         if out:
@@ -118,8 +141,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def batch(out: list[tuple]) -> pa.RecordBatch:
         kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string())
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)],
-                                          names=["file", "at", "began", "n", "value"])
+                                          names=names)
 
+    names = ["file", "at", "began", "n", "value"]
     pieces = "file string, at long, began long, n long, value string"
     records = _lines(spark, path).mapInArrow(run, pieces).where("began IS NULL").select("file", "at", "n", "value")
     if broken:

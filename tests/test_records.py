@@ -4,9 +4,10 @@ import csv
 import io
 import random
 
+import pyarrow as pa
 import pytest
 
-from orderlens.sources.records import leaves_open, read_records
+from orderlens.sources.records import leaves_open, open_splits, read_records, whole_records
 from orderlens.sources.tables import read_text_table
 
 FIELDS = ["", "a", "12", ' "', '"', "x,y", "line\nbreak", "\n", "\r\n", '"\n"', "a\n\n\nb", 'say ""no""\n', "é\n漢", "'", " ,\n ", "long " * 30 + "\n" * 9]
@@ -68,3 +69,26 @@ def test_files_with_other_headers_are_refused(spark, scratch):
 def test_empty_files(spark, scratch):
     open(f"{scratch}/empty.csv", "w").close()
     assert read_records(spark, scratch).count() == 0
+
+
+def test_batches_of_whole_records():
+    rng = random.Random(5)
+    lines = ["".join(rng.choices('",a\r', (5, 2, 2, 1), k=rng.randrange(9))) for _ in range(4000)]
+    for line in lines:
+        batch = pa.RecordBatch.from_pydict({"file": ["f"], "at": [7], "value": [line]})
+        assert whole_records(batch, ("f", 7)) != leaves_open(line, False), line
+        assert not whole_records(batch, ("f", 8)) and not whole_records(batch, None)
+
+
+def test_lines_are_gone_through_once_to_find_open_splits(spark, scratch):
+    write(f"{scratch}/a.csv", [["x", "y"], *[[str(i), "1"] for i in range(50)]], quoting=csv.QUOTE_ALL)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    lines = spark.read.text(scratch).selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS at", "value")
+    assert open_splits(lines.mapInArrow(count, "file string, at long, value string")) == ({}, set())
+    assert seen.value == 51
