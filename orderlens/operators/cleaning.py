@@ -135,11 +135,12 @@ def clean_tables(raw: ShopTables) -> ShopTables:
                       orders=orders, order_lines=clean_order_lines(raw.order_lines, orders))
 
 
-def integrity_report(raw: ShopTables, cleaned_orders: DataFrame | None = None) -> DataFrame:
+def integrity_report(raw: ShopTables, cleaned_orders: DataFrame | None = None, orphan_ids: DataFrame | None = None) -> DataFrame:
     """The eight counts of a cleaning run as (position, metric, value), in fixed order.
 
     Each table is scanned once with all of its counts in one aggregate; the four
-    one-row results are combined and turned into rows.
+    one-row results are combined and turned into rows. ``orphan_ids``, if stored
+    before, are those of :func:`orphan_order_ids`.
     """
     cleaned_orders = clean_orders(raw.orders) if cleaned_orders is None else cleaned_orders
     orders = raw.orders.agg(F.count(F.lit(1)).alias("raw_orders"),
@@ -149,7 +150,8 @@ def integrity_report(raw: ShopTables, cleaned_orders: DataFrame | None = None) -
                                   F.count_if(~is_valid_email("email")).alias("malformed_emails"))
     lines = raw.order_lines.agg(F.count(F.lit(1)).alias("raw_order_lines"),
                                 F.count_if(F.col("quantity") < 0).alias("return_lines"))
-    orphans = orphan_lines(raw.order_lines, cleaned_orders).agg(F.count(F.lit(1)).alias("orphan_lines"))
+    orphans = orphan_lines(raw.order_lines, cleaned_orders).agg(F.count(F.lit(1)).alias("orphan_lines")) if orphan_ids is None \
+        else orphan_ids.agg(F.coalesce(F.sum("line_count"), F.lit(0)).alias("orphan_lines"))
     # Each count is a scalar subquery; counts over the same table share one scan.
     figures = [(orders, ("raw_orders", "missing_customer_ids")), (products, ("raw_products",)),
                (customers, ("raw_customers", "malformed_emails")), (lines, ("raw_order_lines", "return_lines")),
@@ -161,13 +163,13 @@ def integrity_report(raw: ShopTables, cleaned_orders: DataFrame | None = None) -
         .select(F.col("position").cast("int"), "metric", "value")
 
 
-def flagged_keys(raw: ShopTables, cleaned_orders: DataFrame | None = None) -> DataFrame:
+def flagged_keys(raw: ShopTables, cleaned_orders: DataFrame | None = None, orphan_ids: DataFrame | None = None) -> DataFrame:
     """The key lists of the report as (rule, key): malformed emails and orphan order ids."""
-    cleaned_orders = clean_orders(raw.orders) if cleaned_orders is None else cleaned_orders
+    if orphan_ids is None:
+        orphan_ids = orphan_order_ids(raw.order_lines, clean_orders(raw.orders) if cleaned_orders is None else cleaned_orders)
     emails = flag_invalid_emails(raw.customers).select(F.lit("malformed_email").alias("rule"),
                                                        F.col("customer_id").alias("key"))
-    orphans = orphan_order_ids(raw.order_lines, cleaned_orders).select(F.lit("orphan_order").alias("rule"),
-                                                                       F.col("order_id").alias("key"))
+    orphans = orphan_ids.select(F.lit("orphan_order").alias("rule"), F.col("order_id").alias("key"))
     return emails.unionByName(orphans)
 
 

@@ -133,7 +133,8 @@ def synth_orders(customers: DataFrame, n: int = 599, seed: int = 42, first_day:
     orders = spark.range(1, n + 1).withColumnRenamed("id", "_n").withColumn("_rows", count)
     orders = orders.withColumn("_idx", uniform_int(seed, "buyer", F.lit(0), F.col("_rows") - 1, F.col("_n")))
     day = F.date_add(F.lit(first_day), uniform_int(seed, "day", 0, days, F.col("_n")).cast("int"))
-    return join_dimension(orders, buyers.select("_idx", "customer_id"), "_idx").select(
+    # Every drawn number has its buyer. A left join says so, and Spark leaves it out where only order ids are needed.
+    return join_dimension(orders.where("_rows IS NOT NULL"), buyers.select("_idx", "customer_id"), "_idx", "left").select(
         _padded("O", F.col("_n"), width).alias("order_id"), "customer_id",
         F.concat(day.cast("string"), F.lit(" 00:00:00")).alias("order_date"),
         pick(ORDER_STATUSES, seed, "status", F.col("_n")).alias("status"),
@@ -155,7 +156,8 @@ def synth_order_lines(orders: DataFrame, products: DataFrame, seed: int = 42, ma
              .withColumn("_rows", count))
     key = [oid, F.col("line_no")]
     lines = lines.withColumn("_idx", uniform_int(seed, "product", F.lit(0), F.col("_rows") - 1, *key))
-    joined = join_dimension(lines, catalog.select("_idx", "product_id", "cost_price"), "_idx")
+    # As for the buyers, a left join is left out where only item ids are needed.
+    joined = join_dimension(lines.where("_rows IS NOT NULL"), catalog.select("_idx", "product_id", "cost_price"), "_idx", "left")
     markup = F.lit(1.2) + uniform(seed, "markup", *key) * 0.3
     return joined.select(
         F.concat(F.lit("I"), F.regexp_replace(oid, r"\D", ""), F.format_string("%02d", F.col("line_no")))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import checks, cleaning, periods, synth
+from ..session import cut_lineage
 from ..sources.schemas import CLEAN_SCHEMAS, RAW_SCHEMAS
 from ..sources.sinks import write_clean_tables, write_flagged_keys, write_integrity_report
 from ..sources.store import open_store, path_exists, save_tables
@@ -93,8 +94,9 @@ def clean_all_tables(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFra
     clean_dir = os.path.join(out_dir, "cleaned")
     write_clean_tables(cleaning.clean_tables(raw), clean_dir)
     written = read_clean_tables(spark, clean_dir)
-    write_integrity_report(cleaning.integrity_report(raw, written.orders), os.path.join(out_dir, "integrity_report"))
-    write_flagged_keys(cleaning.flagged_keys(raw, written.orders), os.path.join(out_dir, "flagged_keys"))
+    orphans = cut_lineage(cleaning.orphan_order_ids(raw.order_lines, written.orders))  # for the report and the keys
+    write_integrity_report(cleaning.integrity_report(raw, written.orders, orphans), os.path.join(out_dir, "integrity_report"))
+    write_flagged_keys(cleaning.flagged_keys(raw, written.orders, orphans), os.path.join(out_dir, "flagged_keys"))
     return cleaning.clean_counts(raw, written)
 
 
@@ -117,11 +119,12 @@ def end_to_end_run(spark: SparkSession, raw_dir: str, out_dir: str, as_of: dt.da
     t: ShopTables = read_clean_tables(spark, clean_dir)
 
     outputs: dict[str, str] = {f"cleaned_{name}": os.path.join(clean_dir, name) for name in CLEAN_SCHEMAS}
-    report = cleaning.integrity_report(raw, t.orders)
+    orphans = cut_lineage(cleaning.orphan_order_ids(raw.order_lines, t.orders))  # for the report and the keys
+    report = cleaning.integrity_report(raw, t.orders, orphans)
     write_integrity_report(report, os.path.join(out_dir, "integrity_report"))
     outputs["integrity_metrics"] = os.path.join(out_dir, "integrity_report")
     outputs["flagged_keys"] = os.path.join(out_dir, "flagged_keys")
-    write_flagged_keys(cleaning.flagged_keys(raw, t.orders), outputs["flagged_keys"])
+    write_flagged_keys(cleaning.flagged_keys(raw, t.orders, orphans), outputs["flagged_keys"])
 
     store = store or os.path.join(out_dir, "store")
     load_tables(spark, clean_dir, store)
@@ -151,7 +154,7 @@ def write_raw_tables(raw: ShopTables, raw_dir: str) -> None:
     """Write four raw tables as ``raw_dir/<name>.parquet``, replacing earlier copies."""
     for name, df in zip(RAW_SCHEMAS, (raw.products, raw.customers, raw.orders, raw.order_lines)):
         df.select([f.name for f in RAW_SCHEMAS[name].fields]).write.mode("overwrite") \
-            .parquet(raw_table_path(raw_dir, name))
+            .option("compression", "zstd").parquet(raw_table_path(raw_dir, name))
 
 
 def generate_and_run(spark: SparkSession, out_dir: str, n_products: int, n_customers: int, n_orders: int,

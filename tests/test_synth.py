@@ -206,3 +206,25 @@ def test_defects_keep_tables_readable(spark):
     dirty = synth.inject_defects(clean)
     assert dirty.order_lines.count() == clean.order_lines.count() + synth.ORPHAN_LINES
     assert [f.name for f in dirty.orders.schema] == [f.name for f in ORDERS]
+
+
+def test_ids_of_generated_rows_need_no_join(spark, capsys):
+    customers, products = synth.synth_customers(spark, 9), synth.synth_products(spark, 9)
+    orders = synth.synth_orders(customers, 30)
+    lines = synth.synth_order_lines(orders, products)
+    capsys.readouterr()
+    lines.agg(F.max("item_id")).explain()
+    assert "Join [_idx" not in capsys.readouterr().out
+    lines.explain()
+    assert "Join [_idx" in capsys.readouterr().out
+    assert orders.where("customer_id IS NULL").count() == lines.where("product_id IS NULL").count() == 0
+    assert synth.synth_orders(customers.limit(0), 30).count() == synth.synth_order_lines(orders, products.limit(0)).count() == 0
+
+
+def test_report_and_keys_take_stored_orphans(spark):
+    raw = synth.generate_raw_tables(spark, 9, 9, 60)
+    orphans = cleaning.orphan_order_ids(raw.order_lines, cleaning.clean_orders(raw.orders))
+    assert cleaning.integrity_report(raw, orphan_ids=orphans).collect() == cleaning.integrity_report(raw).collect()
+    assert sorted(cleaning.flagged_keys(raw, orphan_ids=orphans).collect()) == sorted(cleaning.flagged_keys(raw).collect())
+    none = cleaning.integrity_report(raw, orphan_ids=orphans.limit(0)).collect()
+    assert none[-1] == (8, "orphan_lines", 0)
