@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import parse_order_date
 from orderlens.functions.text import clean_name
-from orderlens.operators import catalog, checks, cleaning, customer_keys, periods
+from orderlens.operators import catalog, checks, cleaning, customer_keys, joins, periods
 from orderlens.plans import jobs
 from orderlens.sources.schemas import RAW_SCHEMAS
 from orderlens.sources.sinks import write_and_read_back_csv
-from orderlens.sources.tables import read_raw_tables
+from orderlens.sources.tables import ShopTables, read_raw_tables
 
 ORDERS = "order_id string, customer_id string, order_date timestamp_ntz, status string, region_code string"
 LINES = "item_id string, order_id string, product_id string, quantity int, unit_price decimal(12,2), discount_percent decimal(5,2)"
@@ -150,3 +150,30 @@ def test_sales_add_up_to_the_monthly_revenue(spark, data_root):
     pairs = clean.orders.join(clean.order_lines, "order_id")
     assert table.count() == pairs.count()
     assert total == pairs.agg(F.sum(F.expr("quantity * unit_price * (100 - discount_percent) / 100").cast("decimal(38,6)"))).first()[0]
+
+
+@pytest.mark.parametrize("most", [0, 1_000_000], ids=["shuffled orders", "broadcast orders"])
+def test_lines_to_store_stay_where_they_are(spark, shop, monkeypatch, most):
+    products, _, _ = shop
+    orders = spark.createDataFrame([(f"O{i}", "C1", "2024-03-01", "PLACED", "EU") for i in range(400) if i % 10],
+                                   "order_id string, customer_id string, order_date string, status string, region_code string")
+    lines = spark.createDataFrame([(f"I{i:04}", f"O{i * 7 % 400}", "P1", 1, D("10.00"), D("0")) for i in range(1000)], LINES)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", most)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = cleaning.clean_tables_to_store(ShopTables(products=products, customers=products, orders=orders, order_lines=lines))
+        assert [r.item_id for r in clean.order_lines.collect()] == [f"I{i:04}" for i in range(1000) if i * 7 % 10]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("bitmap_rows", [1, 1 << 20])
+def test_lines_in_place_keep_copies_and_drop_orphans(spark, monkeypatch, bitmap_rows):
+    """With one row of bits most orders share a bit with a missing one."""
+    monkeypatch.setattr(cleaning, "BITMAP_ROWS", bitmap_rows)
+    orders = spark.createDataFrame([(f"O{i}",) for i in [*range(0, 300, 2), 4, 4]] + [(None,)], "order_id string")
+    lines = spark.createDataFrame([(f"I{i}", f"O{i}" if i % 7 else None, i) for i in [*range(300), 8, 8]], "item_id string, order_id string, quantity int")
+    found = cleaning.clean_order_lines_in_place(lines, orders)
+    assert found.columns == lines.columns
+    assert sorted(map(tuple, found.collect())) == sorted((f"I{i}", f"O{i}", i) for i in [*range(0, 300, 2), 8, 8] if i % 7)
